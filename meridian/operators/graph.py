@@ -9,10 +9,10 @@ at most one round of recomputation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, remove_own_folder, work_dir
 
 # A follow line: digits, optional spaces or tabs, a pipe, optional spaces or tabs, digits,
 # with any surrounding white space.
@@ -137,9 +137,12 @@ def pagerank(
     than ``tol``; the ranks are then scaled to sum to the number of vertices.
 
     The edge table, with each edge's share ``1 / outdeg(src)``, is hash-partitioned by
-    ``src`` once and checkpointed; ranks are partitioned by ``id`` with the same number of
-    partitions, so each round's join reads both sides in place and only the partial sums
-    per destination are shuffled.  Raises if ``max_rounds`` pass without convergence.
+    ``src`` once and checkpointed.  Each round joins it with the ranks, sums the shares per
+    destination (partially, before the shuffle) together with the previous ranks in the same aggregation (each vertex contributes its old rank and a zero share,
+    so vertices without in-edges keep a row).  The new ranks are written as a table in this run's checkpoint folder while an
+    observed metric collects the largest move in the same job, so a round is one job, the
+    next round starts from a plan without lineage, and a lost executor costs at most the
+    current round.  Raises if ``max_rounds`` pass without convergence.
     """
     spark = edges.sparkSession
     n_part = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -150,26 +153,31 @@ def pagerank(
         .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("share"))
         .repartition(n_part, "src")
     )
-    verts = _persist_round(vertices(links).repartition(n_part, "id"))
-    ranks = _persist_round(verts.select("id", F.lit(1.0).alias("rank")))
+    folder = work_dir(spark, "pagerank")
+    ranks = vertices(links).select("id", F.lit(1.0).alias("rank"))
     damping = 1.0 - reset
-    for _ in range(max_rounds):
-        contrib = (
-            shares.join(ranks.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
+    spent = None
+    for round_no in range(1, max_rounds + 1):
+        sent = shares.join(ranks.withColumnRenamed("id", "src"), "src").select(
+            F.col("dst").alias("id"), (F.col("rank") * F.col("share")).alias("_in"),
+            F.lit(None).cast("double").alias("_old"),
         )
-        new = _persist_round(
-            verts.join(contrib, "id", "left").select(
-                "id", (F.lit(reset) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
-            ).repartition(n_part, "id")
+        kept = ranks.select("id", F.lit(0.0).alias("_in"), F.col("rank").alias("_old"))
+        summed = sent.unionByName(kept).groupBy("id").agg(
+            F.sum("_in").alias("_in"), F.max("_old").alias("_old")
         )
-        moved = (
-            new.join(ranks.withColumnRenamed("rank", "_old"), "id")
-            .agg(F.max(F.abs(F.col("rank") - F.col("_old"))).alias("d"))
-            .collect()[0]["d"]
+        new_rank = F.lit(reset) + F.lit(damping) * F.col("_in")
+        step = summed.select(
+            "id", new_rank.alias("rank"), F.abs(new_rank - F.col("_old")).alias("_moved")
         )
-        ranks = new
+        watch = Observation(f"pagerank_round_{round_no}")
+        path = f"{folder}/round={round_no}"
+        step.observe(watch, F.max("_moved").alias("d")).select("id", "rank").write.parquet(path)
+        moved = watch.get["d"]
+        if spent is not None:
+            remove_own_folder(spark, spent)
+        spent = path
+        ranks = spark.read.parquet(path)
         if moved is None or moved <= tol:
             break
     else:
