@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 _TYPES: dict[str, DataType] = {
@@ -25,6 +26,7 @@ _TYPES: dict[str, DataType] = {
     "string": StringType(),
     "date": DateType(),
     "boolean": BooleanType(),
+    "timestamp": TimestampType(),
 }
 
 
