@@ -189,3 +189,47 @@ def hotels_near_airports(
     return listed.join(found, "iata", "left").select(
         "iata", F.coalesce(F.col("hotels"), F.lit(0)).cast("bigint").alias("hotels")
     )
+
+
+def _frequent_items_summary(capacity: int):
+    """A ``mapInPandas`` function: one Misra-Gries summary of ``word`` per partition.
+
+    Counters are updated a batch at a time (vectorised counts per batch, then one merge):
+    after adding a batch, if more than ``capacity`` words are held, the (capacity+1)-th
+    largest count is subtracted from all and non-positive counters are dropped.  Each
+    count then under-estimates the partition's exact count by at most
+    ``rows / (capacity + 1)``, and the summary never exceeds ``capacity`` words.
+    """
+    import pandas as pd
+
+    def summarise(batches):
+        held = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch["word"].value_counts()
+            held = held.add(counts, fill_value=0).astype("int64")
+            if len(held) > capacity:
+                cut = held.nlargest(capacity + 1).iloc[-1]
+                held = held - cut
+                held = held[held > 0]
+        yield pd.DataFrame({"word": held.index.astype(str), "count": held.values.astype("int64")})
+
+    return summarise
+
+
+def approx_top_words(places: DataFrame, k: int = 100, epsilon: float = 0.0005) -> DataFrame:
+    """About the ``k`` most frequent name words, each count within ``epsilon * N`` of exact.
+
+    Words are split by Spark; each partition reduces its words to a Misra-Gries summary of
+    ``ceil(1 / epsilon)`` counters (a pandas step inside the task), so only those few
+    counters per partition are shuffled, however long the vocabulary's tail.  Summaries
+    merge by adding counts; the merged under-count of a word is at most ``epsilon * N``
+    (N = all word occurrences), so any word whose exact count beats the k-th largest by
+    more than ``2 epsilon N`` is kept.
+    """
+    import math
+
+    capacity = int(math.ceil(1.0 / epsilon))
+    tokens = places.select(F.explode(words("name")).alias("word"))
+    summaries = tokens.mapInPandas(_frequent_items_summary(capacity), "word string, count bigint")
+    merged = summaries.groupBy("word").agg(F.sum("count").alias("count"))
+    return merged.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)

@@ -132,3 +132,7 @@ m AS (SELECT a.iata, count(*) AS n FROM airports a JOIN h
       GROUP BY a.iata)
 SELECT a.iata, coalesce(m.n, 0)::BIGINT AS hotels FROM airports a LEFT JOIN m USING (iata)
 """
+
+
+def approx_top_place_words(spark: SparkSession, tables: str) -> DataFrame:
+    return ops.approx_top_words(_places(spark, tables), 100)

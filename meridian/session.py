@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -34,12 +33,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of job ``name``.
 
     Jobs write their tables, quarantines and stream checkpoints here.  Each call gives a
-    path no earlier run has used, so a job never overwrites another run's output.
+    path no earlier run has used, so a job never overwrites another run's output.  The
+    folder is created by the first write into it.
     """
-    path = f"{checkpoint_root(spark)}/meridian/{name}/run-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/meridian/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
