@@ -17,15 +17,22 @@ from pyspark.sql.types import StructType
 
 from . import schemas
 
-# CSV reader options per text layout.  ``quote`` of "\u0000" switches quoting off.
+# Quoted text layouts, read with Spark's CSV reader.  Surrounding blanks are data.
+_QUOTED = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
+           "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 TEXT_LAYOUTS: dict[str, dict[str, str]] = {
-    "flights": {"header": "true", "nullValue": "NA", "sep": ","},
-    "carriers": {"header": "true", "sep": ",", "quote": '"', "escape": '"'},
-    "airports": {"header": "true", "sep": ",", "quote": '"', "escape": '"'},
-    "country_codes": {"header": "true", "sep": ",", "quote": '"', "escape": '"'},
-    "places": {"header": "false", "sep": "\t", "quote": "\u0000"},
-    "place_updates": {"header": "true", "sep": "\t", "quote": "\u0000"},
-    "players": {"header": "false", "sep": ",", "quote": "\u0000"},
+    "carriers": dict(_QUOTED),
+    "airports": dict(_QUOTED),
+    "country_codes": dict(_QUOTED),
+}
+
+# Unquoted text layouts: (separator, has header line, null token or None).  An empty field
+# is the empty string; only the null token means NULL.
+SPLIT_LAYOUTS: dict[str, tuple[str, bool, str | None]] = {
+    "flights": (",", True, "NA"),
+    "places": ("\t", False, None),
+    "place_updates": ("\t", True, None),
+    "players": (",", False, None),
 }
 
 
@@ -42,16 +49,61 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 def read_delimited(
     spark: SparkSession, path: str, schema: StructType, **options: str
 ) -> DataFrame:
-    """Read delimited text with a declared schema.
+    """Read quoted delimited text (CSV with a declared schema).
 
-    Empty fields stay ``''`` (not NULL) for text columns, as in the source files; only the
-    layout's null token, if any, becomes NULL.
+    A quoted empty field is ``''``; an unquoted empty field is NULL, as Spark's CSV reader
+    has it.
     """
     opts = {"mode": "PERMISSIVE", "emptyValue": "", "encoding": "UTF-8"}
     opts.update(options)
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
+def read_split(
+    spark: SparkSession, path: str, schema: StructType, sep: str, header: bool,
+    null_token: str | None,
+) -> DataFrame:
+    """Read unquoted delimited text: each line split at ``sep``, fields cast by ``schema``.
+
+    Quotes are ordinary characters; an empty field stays ``''`` in text columns; the
+    ``null_token`` (if any) is NULL; a field that does not parse as its column's type, or
+    is missing from a short line, is NULL.  Header lines (first field equal to the first
+    column name) are dropped, so several files with headers can be read together.
+    """
+    return split_fields(spark.read.text(path), schema, sep, header, null_token)
+
+
+def split_fields(
+    text: DataFrame, schema: StructType, sep: str, header: bool, null_token: str | None
+) -> DataFrame:
+    """Fields of the ``value`` lines of ``text`` (batch or stream), as in ``read_split``."""
+    line = F.regexp_replace(F.col("value"), "\r$", "")
+    parts = F.split(line, sep, -1)
+    lines = text.select(parts.alias("_f"))
+    if header:
+        lines = lines.filter(F.get(F.col("_f"), 0) != F.lit(schema.fields[0].name))
+    cols = []
+    for i, field in enumerate(schema.fields):
+        raw = F.get(F.col("_f"), i)
+        if null_token is not None:
+            raw = F.when(raw == F.lit(null_token), F.lit(None)).otherwise(raw)
+        if field.dataType.typeName() == "string":
+            cols.append(raw.alias(field.name))
+        else:
+            cols.append(raw.try_cast(field.dataType).alias(field.name))
+    return lines.select(*cols)
+
+
+def write_split(df: DataFrame, path: str, sep: str, null_token: str | None) -> None:
+    """Write ``df`` as unquoted delimited text without header lines (``read_split`` reads it).
+
+    NULL becomes the null token, or the empty string when the layout has none.
+    """
+    token = F.lit(null_token if null_token is not None else "")
+    fields = [F.coalesce(F.col(c).cast("string"), token) for c in df.columns]
+    df.select(F.concat_ws(sep, *fields).alias("value")).write.text(path)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read plain text as one ``line`` column."""
     return spark.read.text(path).withColumnRenamed("value", "line")
@@ -71,6 +123,9 @@ def read_table(
         raise ValueError(f"unknown format {fmt!r}")
     if name == "social_dump":
         return read_lines(spark, path)
+    if name in SPLIT_LAYOUTS:
+        sep, header, token = SPLIT_LAYOUTS[name]
+        return read_split(spark, path, schema, sep, header, token)
     return read_delimited(spark, path, schema, **TEXT_LAYOUTS[name])
 
 
@@ -84,7 +139,8 @@ def write_text(df: DataFrame, path: str, name: str) -> None:
     if name == "social_dump":
         df.select(F.col("line").alias("value")).write.text(path)
         return
-    opts = dict(TEXT_LAYOUTS[name])
-    if name == "flights":
-        opts["emptyValue"] = ""
-    df.write.options(**opts).csv(path)
+    if name in SPLIT_LAYOUTS:
+        sep, _, token = SPLIT_LAYOUTS[name]
+        write_split(df, path, sep, token)
+        return
+    df.write.options(**TEXT_LAYOUTS[name]).csv(path)

@@ -26,7 +26,7 @@ from ..functions.dates import epoch_ms_month
 from ..operators.graph import parse_follow_lines
 from ..sources import place_table, schemas
 from ..sources.ingest import FLIGHTS_WITH_DATE, read_flight_table, with_flight_date
-from ..sources.readers import TEXT_LAYOUTS
+from ..sources.readers import SPLIT_LAYOUTS, TEXT_LAYOUTS, split_fields
 from ..sources.schemas import struct
 from . import epochs
 
@@ -39,8 +39,12 @@ def read_stream(spark: SparkSession, source: str, name: str, fmt: str = "parquet
     )
     if fmt == "parquet":
         return reader.parquet(source)
+    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(source)
     if name == "social_dump":
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(source).withColumnRenamed("value", "line")
+        return lines.withColumnRenamed("value", "line")
+    if name in SPLIT_LAYOUTS:
+        sep, header, token = SPLIT_LAYOUTS[name]
+        return split_fields(lines, schemas.TABLES[name], sep, header, token)
     return reader.options(**TEXT_LAYOUTS[name]).csv(source)
 
 
