@@ -366,18 +366,13 @@ def route_distance_check(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def _legs(flights: DataFrame) -> DataFrame:
-    """Distinct flown legs of identified aircraft, clustered by (TailNum, date).
+    """Distinct flown legs of identified aircraft, with their date.
 
-    The explicit repartition on (TailNum, date fields) satisfies both the de-duplication
-    (whose key contains these columns) and the per-aircraft-day window, so the legs shuffle
-    once.
+    De-duplication aggregates map-side first, so even a group of identical copies holding
+    a large share of the rows leaves each map task as a single row before any shuffle.
     """
     flown = flights.filter((F.col("Cancelled") == 0) & known_tail("TailNum"))
-    return (
-        flown.repartition("TailNum", "Year", "Month", "DayofMonth")
-        .dropDuplicates(FLIGHT_COLUMNS)
-        .withColumn("date", flight_date())
-    )
+    return flown.dropDuplicates(FLIGHT_COLUMNS).withColumn("date", flight_date())
 
 
 def _leg_order() -> list[Column]:
@@ -456,29 +451,27 @@ def _bad_clock(c: str) -> Column:
     return v.isNotNull() & ((v < 1) | (v > 2400) | (F.pmod(v, F.lit(100)) > 59))
 
 
-def flag_flight_rules(flights: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Every flights row with ``rules``: the names of the validation rules it breaks.
+# Rows of one distinct record are emitted in blocks of this many, so the copies of a
+# heavily repeated record are spread over many tasks.
+COPY_BLOCK = 100_000
 
-    Copies of a row beyond the first break ``duplicate_row``; NULLs compare equal there.
-    Airport and carrier codes are looked up in broadcast sets of distinct codes.
-    """
+
+def _row_rules(airports: DataFrame, carriers: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_rules``: the rules (other than duplicate_row) each row breaks."""
     iata = bounded_broadcast(airports.select(F.col("iata").alias("_code")).distinct())
     codes = bounded_broadcast(
         carriers.select(F.col("Code").alias("_code")).filter(F.col("_code").isNotNull()).distinct()
     )
-    w = Window.partitionBy(*FLIGHT_COLUMNS).orderBy(F.lit(1))
-    df = flights.withColumn("_copy", F.row_number().over(w))
     o = iata.select(F.col("_code").alias("_o"))
     d = iata.select(F.col("_code").alias("_d"))
     c = codes.select(F.col("_code").alias("_c"))
     df = (
-        df.join(o, df["Origin"] == o["_o"], "left")
-        .join(d, df["Dest"] == d["_d"], "left")
-        .join(c, df["UniqueCarrier"] == c["_c"], "left")
+        rows.join(o, rows["Origin"] == o["_o"], "left")
+        .join(d, rows["Dest"] == d["_d"], "left")
+        .join(c, rows["UniqueCarrier"] == c["_c"], "left")
     )
     code = F.col("CancellationCode")
     checks = {
-        "duplicate_row": F.col("_copy") > 1,
         "unknown_origin": F.col("_o").isNull(),
         "unknown_dest": F.col("_d").isNull(),
         "unknown_carrier": F.col("_c").isNull(),
@@ -489,22 +482,57 @@ def flag_flight_rules(flights: DataFrame, airports: DataFrame, carriers: DataFra
         "missing_distance": F.col("Distance").isNull(),
     }
     rules = F.filter(
-        F.array(*[F.when(F.coalesce(checks[r], F.lit(False)), F.lit(r)) for r in VALIDATION_RULES]),
+        F.array(*[F.when(F.coalesce(checks[r], F.lit(False)), F.lit(r)) for r in VALIDATION_RULES[1:]]),
         lambda x: x.isNotNull(),
     )
-    return df.select(*FLIGHT_COLUMNS, rules.alias("rules"))
+    return df.select(*rows.columns, rules.alias("_rules"))
 
 
-def rule_counts(flagged: DataFrame) -> DataFrame:
-    """Rows breaking each rule, all eight rules listed (0 where none breaks it)."""
-    spark = flagged.sparkSession
-    names = spark.createDataFrame([(i, r) for i, r in enumerate(VALIDATION_RULES)], "ord int, rule string")
-    counts = (
-        flagged.filter(F.size("rules") > 0)
-        .select(F.explode("rules").alias("rule"))
-        .groupBy("rule")
-        .agg(F.count(F.lit(1)).alias("rows"))
+def distinct_with_rules(flights: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
+    """One row per distinct flights record: ``_copies`` and the other rules it breaks.
+
+    Grouping by all 29 columns (NULLs equal) aggregates map-side, so copies collapse before
+    the shuffle however many there are.
+    """
+    distinct = flights.groupBy(*FLIGHT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    return _row_rules(airports, carriers, distinct)
+
+
+def flag_flight_rules(flights: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Every flights row breaking a rule, with ``rules``: the names of the rules it breaks.
+
+    The first copy of a record carries its own rules; every further copy also breaks
+    ``duplicate_row``.  Copies are re-created from the distinct records in blocks of
+    COPY_BLOCK rows, redistributed before the final expansion, so no task produces the
+    copies of a hot record alone.
+    """
+    rows = distinct_with_rules(flights, airports, carriers)
+    bad = rows.filter((F.size("_rules") > 0) | (F.col("_copies") > 1))
+    blocks = bad.withColumn(
+        "_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / COPY_BLOCK).cast("bigint")))
+    ).repartition(F.col("_block"), *[F.col(c) for c in ("Year", "Month", "DayofMonth", "FlightNum")])
+    start = F.col("_block") * COPY_BLOCK + 1
+    stop = F.least(F.col("_copies"), start + COPY_BLOCK - 1)
+    copies = blocks.withColumn("_k", F.explode(F.sequence(start, stop)))
+    rules = F.when(
+        F.col("_k") > 1, F.concat(F.array(F.lit("duplicate_row")), F.col("_rules"))
+    ).otherwise(F.col("_rules"))
+    return copies.select(*FLIGHT_COLUMNS, rules.alias("rules")).filter(F.size("rules") > 0)
+
+
+def rule_counts_from_distinct(rows: DataFrame) -> DataFrame:
+    """Rows breaking each rule, computed from ``distinct_with_rules`` without expansion."""
+    dup = rows.agg(F.sum(F.col("_copies") - 1).alias("rows")).select(
+        F.lit("duplicate_row").alias("rule"), "rows"
     )
+    other = rows.select(F.explode("_rules").alias("rule"), "_copies").groupBy("rule").agg(
+        F.sum("_copies").alias("rows")
+    )
+    return _all_rules(rows.sparkSession, dup.unionByName(other))
+
+
+def _all_rules(spark, counts: DataFrame) -> DataFrame:
+    names = spark.createDataFrame([(i, r) for i, r in enumerate(VALIDATION_RULES)], "ord int, rule string")
     return (
         F.broadcast(names).join(counts, "rule", "left")
         .select("rule", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"), "ord")
@@ -513,6 +541,16 @@ def rule_counts(flagged: DataFrame) -> DataFrame:
     )
 
 
+def rule_counts(flagged: DataFrame) -> DataFrame:
+    """Rows breaking each rule, from flagged rows; all eight rules listed (0 where none)."""
+    counts = (
+        flagged.select(F.explode("rules").alias("rule"))
+        .groupBy("rule")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return _all_rules(flagged.sparkSession, counts)
+
+
 # ---------------------------------------------------------------------------
 # Approximate aggregates with stated error bounds
 

@@ -349,10 +349,10 @@ def delay_propagation_chains(spark: SparkSession, tables: str) -> DataFrame:
 
 def flight_rule_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Violations per validation rule, without writing the quarantine (see ``sources.ingest``)."""
-    flagged = ops.flag_flight_rules(
+    rows = ops.distinct_with_rules(
         _flights(spark, tables), load(spark, tables, "airports"), load(spark, tables, "carriers")
     )
-    return ops.rule_counts(flagged)
+    return ops.rule_counts_from_distinct(rows)
 
 
 FLIGHT_RULES_SQL = """

@@ -120,6 +120,5 @@ def validate_flights(
 
     The counts are taken from the written quarantine, so the flight table is scanned once.
     """
-    flagged = flight_ops.flag_flight_rules(flights, airports, carriers)
-    flagged.filter(F.size("rules") > 0).write.parquet(quarantine)
+    flight_ops.flag_flight_rules(flights, airports, carriers).write.parquet(quarantine)
     return flight_ops.rule_counts(spark.read.parquet(quarantine))

@@ -143,3 +143,16 @@ def test_cube_grand_total(spark):
     total = cube.filter(F.col("carrier").isNull() & F.col("origin").isNull() & F.col("year").isNull()).first()
     assert (total["flights"], total["cancelled"], total["avg_arr_delay"]) == (2, 1, 10.0)
     assert cube.count() == 1 + 1 + 2 + 1 + 2 + 1 + 2 + 2
+
+
+def test_heavily_repeated_record_is_spread_and_counted(spark, monkeypatch):
+    monkeypatch.setattr(ops, "COPY_BLOCK", 7)
+    airports = spark.createDataFrame([("AAA",), ("BBB",)], "iata string")
+    carriers = spark.createDataFrame([("AA",)], "Code string")
+    df = flights(spark, [{"TailNum": "N1", "Distance": 10}] * 50 + [{"TailNum": "N2", "Distance": 5}])
+    flagged = ops.flag_flight_rules(df, airports, carriers)
+    assert flagged.count() == 49
+    assert flagged.filter(F.array_contains("rules", "duplicate_row")).count() == 49
+    counts = {r["rule"]: r["rows"] for r in ops.rule_counts_from_distinct(
+        ops.distinct_with_rules(df, airports, carriers)).collect()}
+    assert counts["duplicate_row"] == 49 and sum(counts.values()) == 49
