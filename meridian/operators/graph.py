@@ -129,20 +129,25 @@ def pagerank(
     reset: float = 0.15,
     tol: float = 1e-4,
     max_rounds: int = 1000,
+    rounds_per_job: int = 4,
 ) -> DataFrame:
     """PageRank of every vertex on the distinct edges (weights ignored, loops kept).
 
     ``r(v) = reset + (1 - reset) * sum over u -> v of r(u) / outdeg(u)``, starting from 1;
     vertices without out-edges pass nothing on.  Rounds run until no rank moves by more
-    than ``tol``; the ranks are then scaled to sum to the number of vertices.
-
-    The edge table, with each edge's share ``1 / outdeg(src)``, is hash-partitioned by
-    ``src`` once and checkpointed.  Each round joins it with the ranks, sums the shares per
-    destination (partially, before the shuffle) together with the previous ranks in the same aggregation (each vertex contributes its old rank and a zero share,
-    so vertices without in-edges keep a row).  The new ranks are written as a table in this run's checkpoint folder while an
-    observed metric collects the largest move in the same job, so a round is one job, the
-    next round starts from a plan without lineage, and a lost executor costs at most the
-    current round.  Raises if ``max_rounds`` pass without convergence.
+    than ``tol`` from one round to the next; the ranks are then scaled to sum to the
+    number of vertices.
+
+    The edge table, with each edge's share ``1 / outdeg(src)``, and the vertex table are
+    hash-partitioned once and checkpointed.  A round joins the shares with the ranks,
+    sums them per destination (partially, before the shuffle) and joins the sums to the
+    vertex table.  ``rounds_per_job`` rounds are chained in one plan; its result, with an
+    observed metric holding the largest move of its last round, is written as a table in
+    this run's checkpoint folder, so each group of rounds is one job, the next group
+    starts from a plan without lineage, and a lost executor costs at most one group.
+    Convergence is checked after each group, so up to ``rounds_per_job - 1`` extra rounds
+    may run, which only brings the ranks closer to the fixed point.  Raises if
+    ``max_rounds`` pass without convergence.
     """
     spark = edges.sparkSession
     n_part = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -153,26 +158,35 @@ def pagerank(
         .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("share"))
         .repartition(n_part, "src")
     )
-    folder = work_dir(spark, "pagerank")
-    ranks = vertices(links).select("id", F.lit(1.0).alias("rank"))
+    verts = _persist_round(vertices(links).repartition(n_part, "id"))
     damping = 1.0 - reset
-    spent = None
-    for round_no in range(1, max_rounds + 1):
-        sent = shares.join(ranks.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), (F.col("rank") * F.col("share")).alias("_in"),
-            F.lit(None).cast("double").alias("_old"),
+
+    def one_round(ranks: DataFrame) -> DataFrame:
+        contrib = (
+            shares.join(ranks.withColumnRenamed("id", "src"), "src")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
         )
-        kept = ranks.select("id", F.lit(0.0).alias("_in"), F.col("rank").alias("_old"))
-        summed = sent.unionByName(kept).groupBy("id").agg(
-            F.sum("_in").alias("_in"), F.max("_old").alias("_old")
+        return verts.join(contrib, "id", "left").select(
+            "id", (F.lit(reset) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
         )
-        new_rank = F.lit(reset) + F.lit(damping) * F.col("_in")
-        step = summed.select(
-            "id", new_rank.alias("rank"), F.abs(new_rank - F.col("_old")).alias("_moved")
+
+    folder = work_dir(spark, "pagerank")
+    ranks = verts.select("id", F.lit(1.0).alias("rank"))
+    spent = None
+    done = 0
+    while done < max_rounds:
+        before = ranks
+        for _ in range(max(1, rounds_per_job) - 1):
+            before = one_round(before)
+        after = one_round(before)
+        done += max(1, rounds_per_job)
+        moves = after.join(before.withColumnRenamed("rank", "_old"), "id").select(
+            "id", "rank", F.abs(F.col("rank") - F.col("_old")).alias("_moved")
         )
-        watch = Observation(f"pagerank_round_{round_no}")
-        path = f"{folder}/round={round_no}"
-        step.observe(watch, F.max("_moved").alias("d")).select("id", "rank").write.parquet(path)
+        watch = Observation(f"pagerank_round_{done}")
+        path = f"{folder}/round={done}"
+        moves.observe(watch, F.max("_moved").alias("d")).select("id", "rank").write.parquet(path)
         moved = watch.get["d"]
         if spent is not None:
             remove_own_folder(spark, spent)
