@@ -133,7 +133,7 @@ def _probe_cells(points: DataFrame, lat: str, lon: str, radius_km: float) -> Dat
     about 11 km, so neighbours one cell away suffice.  The longitude reach widens with
     latitude; near a pole it covers every longitude cell.  Cells wrap at the date line.
     """
-    dlat_cells = int(math.ceil(math.degrees(radius_km / EARTH_RADIUS_KM) / CELL_DEG)) + 0
+    dlat_cells = int(math.ceil(math.degrees(radius_km / EARTH_RADIUS_KM) / CELL_DEG))
     rows = points.withColumn("_lc", lat_cell(F.col(lat)))
     rows = rows.withColumn("_dl", F.explode(F.sequence(F.lit(-dlat_cells), F.lit(dlat_cells))))
     rows = rows.withColumn("_cell_lat", F.col("_lc") + F.col("_dl"))
@@ -142,7 +142,8 @@ def _probe_cells(points: DataFrame, lat: str, lon: str, radius_km: float) -> Dat
         F.abs(F.col("_cell_lat") * F.lit(CELL_DEG)), F.abs((F.col("_cell_lat") + 1) * F.lit(CELL_DEG))
     )
     cos_edge = F.cos(F.radians(F.least(edge, F.lit(90.0))))
-    span_deg = F.degrees(F.lit(radius_km / EARTH_RADIUS_KM)) / cos_edge
+    # 1% slack covers the difference between the small-angle span and the exact one.
+    span_deg = F.degrees(F.lit(radius_km / EARTH_RADIUS_KM)) / cos_edge * F.lit(1.01)
     reach = F.when(
         (edge >= F.lit(89.9)) | (span_deg >= F.lit(180.0)), F.lit(LON_CELLS // 2)
     ).otherwise(F.ceil(span_deg / F.lit(CELL_DEG)).cast("int"))

@@ -20,12 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.dates import flight_date
+from ..functions.dates import epoch_ms_month, flight_date
 from ..functions.text import country_key, is_yes
-from ..functions.dates import epoch_ms_month
 from ..operators.graph import parse_follow_lines
 from ..sources import place_table, schemas
-from ..sources.ingest import FLIGHTS_WITH_DATE, read_flight_table, with_flight_date
+from ..sources.ingest import read_flight_table, with_flight_date
 from ..sources.readers import SPLIT_LAYOUTS, TEXT_LAYOUTS, split_fields
 from ..sources.schemas import struct
 from . import epochs
@@ -49,7 +48,9 @@ def read_stream(spark: SparkSession, source: str, name: str, fmt: str = "parquet
 
 
 def _run(writer, target: str | None = None) -> StreamingQuery:
-    query = writer.trigger(availableNow=True).start(target) if target else writer.trigger(availableNow=True).start()
+    """Process everything that has arrived, then stop."""
+    writer = writer.trigger(availableNow=True)
+    query = writer.start(target) if target else writer.start()
     query.awaitTermination()
     return query
 
@@ -225,10 +226,3 @@ def signups_by_country(spark: SparkSession, source: str, target: str, checkpoint
 def read_signups(spark: SparkSession, target: str) -> DataFrame:
     return epochs.latest_per_key(spark, target, SIGNUP_SCHEMA, ["country", "month"])
 
-
-__all__ = [
-    "FLIGHTS_WITH_DATE", "daily_cancellations", "flight_dedup", "flights_incremental_load",
-    "follow_weights", "place_changes", "read_daily_cancellations", "read_deduplicated",
-    "read_follow_weights", "read_loaded_flights", "read_signups", "read_stream",
-    "read_windowed_departures", "signups_by_country", "windowed_departures",
-]
