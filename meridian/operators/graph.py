@@ -215,9 +215,11 @@ def pagerank_highest(edges: DataFrame, tol: float = 1e-4) -> DataFrame:
 def connected_groups(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Weakly connected groups, each vertex labelled by the smallest id of its group.
 
-    Minimum-label propagation over the undirected links: every round each vertex takes
-    the smallest label among itself and its neighbours, until no label changes.  Labels
-    are checkpointed every round.
+    Each round, every vertex takes the smallest label among itself and its neighbours,
+    then jumps to its label's label (a vertex of the same group with a label no larger).
+    The jump lets labels travel doubling distances, so a long chain settles in a number of
+    rounds logarithmic in its length rather than linear.  Labels are checkpointed every
+    round; the loop ends when no label changes.
     """
     links = edges.filter(F.col("src") != F.col("dst")).select("src", "dst")
     undirected = _persist_round(
@@ -230,15 +232,18 @@ def connected_groups(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("group_id").alias("_offer"))
         )
+        step = labels.join(offers, "id", "left").select(
+            "id", F.least("group_id", F.coalesce("_offer", "group_id")).alias("_g"),
+            F.col("group_id").alias("_before"),
+        )
+        target = step.select(F.col("id").alias("_g"), F.col("_g").alias("_gg"))
         new = _persist_round(
-            labels.join(offers, "id", "left").select(
-                "id",
-                F.least(F.col("group_id"), F.coalesce(F.col("_offer"), F.col("group_id"))).alias("group_id"),
-                (F.col("_offer") < F.col("group_id")).alias("_moved"),
+            step.join(target, "_g", "left").select(
+                "id", F.least("_g", F.coalesce("_gg", "_g")).alias("group_id"), "_before"
             )
         )
-        changed = new.filter(F.col("_moved")).limit(1).count()
-        labels = new.drop("_moved")
+        changed = new.filter(F.col("group_id") < F.col("_before")).limit(1).count()
+        labels = new.drop("_before")
         if changed == 0:
             return labels
     raise RuntimeError(f"label propagation did not converge within {max_rounds} rounds")

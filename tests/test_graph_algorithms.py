@@ -130,3 +130,9 @@ def test_suggestions_exclude_followed_and_self(spark):
     assert (1, 4, 2, 1) in got
     assert all(u != v for u, v, _, _ in got)
     assert not any(u == 1 and v in (2, 3, 5) for u, v, _, _ in got)
+
+
+def test_connected_groups_long_chain_converges(spark):
+    pairs = [(i, i + 1) for i in range(200, 0, -1)]
+    got = {r["id"]: r["group_id"] for r in ops.connected_groups(_edges(spark, pairs), max_rounds=20).collect()}
+    assert set(got.values()) == {1} and len(got) == 201
