@@ -7,8 +7,8 @@ progress (and any state) in a checkpoint folder, and writes a result table:
 * updated aggregates go through ``foreachBatch`` into epoch tables (``epochs``);
 * place changes are appended as change batches of the merge-on-read place table.
 
-Jobs run with an ``availableNow`` trigger: they process what has arrived, in as many
-micro-batches as ``files_per_batch`` gives, and stop.  Running a job again with the same
+Jobs run with an ``availableNow`` trigger: they process what has arrived (in batches of at
+most ``files_per_batch`` files when given) and stop.  Running a job again with the same
 checkpoint resumes where it stopped, without losing or repeating input.
 """
 
@@ -31,14 +31,20 @@ from . import epochs
 
 
 def read_stream(spark: SparkSession, source: str, name: str, fmt: str = "parquet",
-                files_per_batch: int = 1) -> DataFrame:
-    """Stream table ``name`` from the files under ``source`` (Parquet or its text layout)."""
-    reader = spark.readStream.schema(schemas.TABLES[name]).option(
-        "maxFilesPerTrigger", files_per_batch
-    )
+                files_per_batch: int | None = None) -> DataFrame:
+    """Stream table ``name`` from the files under ``source`` (Parquet or its text layout).
+
+    ``files_per_batch`` caps the files per micro-batch; by default a batch takes every
+    file that has arrived.
+    """
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    lines = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        lines = lines.option("maxFilesPerTrigger", files_per_batch)
     if fmt == "parquet":
         return reader.parquet(source)
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(source)
+    lines = lines.text(source)
     if name == "social_dump":
         return lines.withColumnRenamed("value", "line")
     if name in SPLIT_LAYOUTS:
@@ -60,7 +66,7 @@ def _run(writer, target: str | None = None) -> StreamingQuery:
 
 
 def flights_incremental_load(spark: SparkSession, source: str, target: str, checkpoint: str,
-                             fmt: str = "parquet", files_per_batch: int = 1) -> StreamingQuery:
+                             fmt: str = "parquet", files_per_batch: int | None = None) -> StreamingQuery:
     """Append arriving flight records to a table partitioned by flight date, exactly once.
 
     Late rows simply land in their own date's partition; nothing is dropped for lateness.
@@ -82,7 +88,7 @@ DAILY_SCHEMA = struct("date date, flights bigint, cancelled bigint")
 
 
 def daily_cancellations(spark: SparkSession, source: str, target: str, checkpoint: str,
-                        fmt: str = "parquet", files_per_batch: int = 1) -> StreamingQuery:
+                        fmt: str = "parquet", files_per_batch: int | None = None) -> StreamingQuery:
     """Running per-day flight and cancellation counts; late rows count in their own day.
 
     No watermark: every day's count stays open, so a row arriving late still counts.
@@ -108,7 +114,7 @@ def read_daily_cancellations(spark: SparkSession, target: str) -> DataFrame:
 
 
 def flight_dedup(spark: SparkSession, source: str, target: str, checkpoint: str,
-                 fmt: str = "parquet", files_per_batch: int = 1) -> StreamingQuery:
+                 fmt: str = "parquet", files_per_batch: int | None = None) -> StreamingQuery:
     """Deliver each distinct flight record once, late or not (all 29 columns, NULL = NULL).
 
     The seen-row state has no watermark, because a repeat may arrive at any time; it
@@ -131,7 +137,7 @@ WINDOW_SCHEMA = struct("Origin string, window_start timestamp, window_end timest
 
 
 def windowed_departures(spark: SparkSession, source: str, target: str, checkpoint: str,
-                        fmt: str = "parquet", files_per_batch: int = 1,
+                        fmt: str = "parquet", files_per_batch: int | None = None,
                         window: str = "1 hour", lateness: str = "1 day") -> StreamingQuery:
     """Departures per origin per hour of scheduled departure, final once a window closes.
 
@@ -171,7 +177,7 @@ EDGE_SCHEMA = struct("src bigint, dst bigint, weight bigint")
 
 
 def follow_weights(spark: SparkSession, source: str, target: str, checkpoint: str,
-                   fmt: str = "parquet", files_per_batch: int = 1) -> StreamingQuery:
+                   fmt: str = "parquet", files_per_batch: int | None = None) -> StreamingQuery:
     """Running weight of every follow edge as dump lines arrive; state is one row per edge."""
     lines = read_stream(spark, source, "social_dump", fmt, files_per_batch)
     weights = parse_follow_lines(lines).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
@@ -187,7 +193,7 @@ def read_follow_weights(spark: SparkSession, target: str) -> DataFrame:
 
 
 def place_changes(spark: SparkSession, source: str, table: str, checkpoint: str,
-                  fmt: str = "parquet", files_per_batch: int = 1) -> StreamingQuery:
+                  fmt: str = "parquet", files_per_batch: int | None = None) -> StreamingQuery:
     """Merge each micro-batch of the change feed into the place table at ``table``.
 
     Batches append to the table's change log; the latest change per id wins on read, so
@@ -206,7 +212,7 @@ SIGNUP_SCHEMA = struct("country string, month string, accounts bigint, paid bigi
 
 
 def signups_by_country(spark: SparkSession, source: str, target: str, checkpoint: str,
-                       fmt: str = "parquet", files_per_batch: int = 1) -> StreamingQuery:
+                       fmt: str = "parquet", files_per_batch: int | None = None) -> StreamingQuery:
     """New accounts per cleaned country and sign-up month; each id counts once.
 
     The seen-id state keeps repeats of an account, however late, from counting twice.

@@ -24,6 +24,7 @@ def _run_twice(spark, table_df, job, **kw):
     out = tempfile.mkdtemp(prefix="meridian-out-") + "/result"
     cp = tempfile.mkdtemp(prefix="meridian-cp-")
     write_pieces(table_df, folder, PIECES, 0, PIECES // 2)
+    kw.setdefault("files_per_batch", 1)
     job(spark, glob(folder), out, cp, **kw)
     write_pieces(table_df, folder, PIECES, PIECES // 2, PIECES)
     job(spark, glob(folder), out, cp, **kw)
@@ -81,9 +82,9 @@ def test_place_changes_equal_batch_merge(spark):
     landing = tempfile.mkdtemp(prefix="meridian-landing-")
     cp = tempfile.mkdtemp(prefix="meridian-cp-")
     write_pieces(updates, landing, PIECES, 0, 2)
-    jobs.place_changes(spark, glob(landing), table, cp)
+    jobs.place_changes(spark, glob(landing), table, cp, files_per_batch=1)
     write_pieces(updates, landing, PIECES, 2, PIECES)
-    jobs.place_changes(spark, glob(landing), table, cp)
+    jobs.place_changes(spark, glob(landing), table, cp, files_per_batch=1)
     batch = place_table.resolve(places, updates)
     _same(place_table.read(spark, table), batch)
 
