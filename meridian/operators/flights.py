@@ -586,3 +586,52 @@ def approx_arr_delay_quantiles_by_origin(flights: DataFrame, accuracy: int = 10_
 def approx_distance_median(flights: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median Distance from a quantile sketch, rank error at most n/accuracy."""
     return flights.agg(F.percentile_approx("Distance", 0.5, accuracy).alias("median_distance"))
+
+
+# ---------------------------------------------------------------------------
+# Route and hour profiles
+
+
+def carrier_route_delay_percentiles(flights: DataFrame) -> DataFrame:
+    """Exact median and 95th percentile of ArrDelay per carrier and ordered route."""
+    agg = flights.groupBy(F.col("UniqueCarrier").alias("carrier"), "Origin", "Dest").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count("ArrDelay").alias("delays"),
+        F.percentile("ArrDelay", F.array(F.lit(0.5), F.lit(0.95))).alias("_p"),
+    )
+    return agg.select(
+        "carrier", "Origin", "Dest", "flights", "delays",
+        F.get(F.col("_p"), 0).alias("p50"), F.get(F.col("_p"), 1).alias("p95"),
+    )
+
+
+def _clock_hour(c: str) -> Column:
+    """Hour of an ``hhmm`` clock time, 0..23 (2400 is hour 0); NULL when not a valid clock."""
+    v = F.col(c)
+    ok = v.between(1, 2400) & (F.pmod(v, F.lit(100)) <= 59)
+    return F.when(ok, F.pmod(F.floor(v / 100), F.lit(24)).cast("int"))
+
+
+def airport_hourly_congestion(flights: DataFrame) -> DataFrame:
+    """Per airport and scheduled hour: departures, arrivals and mean taxi-out / taxi-in.
+
+    A departure counts at its Origin in the hour of CRSDepTime, an arrival at its Dest in
+    the hour of CRSArrTime; rows whose scheduled clock is missing or invalid are left out
+    of that side.  One scan expands each row into its two sides, then one aggregation.
+    """
+    sides = flights.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("Origin").alias("airport"), _clock_hour("CRSDepTime").alias("hour"),
+                         F.lit(True).alias("dep"), F.col("TaxiOut").alias("taxi")),
+                F.struct(F.col("Dest").alias("airport"), _clock_hour("CRSArrTime").alias("hour"),
+                         F.lit(False).alias("dep"), F.col("TaxiIn").alias("taxi")),
+            )
+        )
+    ).filter(F.col("hour").isNotNull())
+    return sides.groupBy("airport", "hour").agg(
+        F.count_if(F.col("dep")).alias("departures"),
+        F.count_if(~F.col("dep")).alias("arrivals"),
+        F.avg(F.when(F.col("dep"), F.col("taxi"))).alias("avg_taxi_out"),
+        F.avg(F.when(~F.col("dep"), F.col("taxi"))).alias("avg_taxi_in"),
+    )

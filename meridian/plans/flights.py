@@ -397,3 +397,35 @@ def approx_arr_delay_quantiles_by_origin(spark: SparkSession, tables: str) -> Da
 
 def approx_distance_median(spark: SparkSession, tables: str) -> DataFrame:
     return ops.approx_distance_median(_flights(spark, tables))
+
+
+def carrier_route_delay_percentiles(spark: SparkSession, tables: str) -> DataFrame:
+    return ops.carrier_route_delay_percentiles(_flights(spark, tables))
+
+
+CARRIER_ROUTE_PERCENTILES_SQL = """
+SELECT UniqueCarrier AS carrier, Origin, Dest, count(*) AS flights, count(ArrDelay) AS delays,
+       quantile_cont(ArrDelay, 0.5) AS p50, quantile_cont(ArrDelay, 0.95) AS p95
+FROM flights GROUP BY 1, 2, 3
+"""
+
+
+def airport_hourly_congestion(spark: SparkSession, tables: str) -> DataFrame:
+    return ops.airport_hourly_congestion(_flights(spark, tables))
+
+
+_HOUR = ("CASE WHEN {c} BETWEEN 1 AND 2400 AND {c} % 100 <= 59 "
+         "THEN (({c} // 100) % 24)::INTEGER END")
+
+AIRPORT_HOURLY_SQL = f"""
+WITH s AS (
+  SELECT Origin AS airport, {_HOUR.format(c='CRSDepTime')} AS hour, true AS dep,
+         TaxiOut AS taxi FROM flights
+  UNION ALL
+  SELECT Dest, {_HOUR.format(c='CRSArrTime')}, false, TaxiIn FROM flights)
+SELECT airport, hour, count(*) FILTER (WHERE dep) AS departures,
+       count(*) FILTER (WHERE NOT dep) AS arrivals,
+       avg(CASE WHEN dep THEN taxi END) AS avg_taxi_out,
+       avg(CASE WHEN NOT dep THEN taxi END) AS avg_taxi_in
+FROM s WHERE hour IS NOT NULL GROUP BY 1, 2
+"""

@@ -33,6 +33,8 @@ CASES = [
     (plans.route_distance_check, plans.ROUTE_DISTANCE_SQL),
     (plans.aircraft_daily_rotation, plans.AIRCRAFT_ROTATION_SQL),
     (plans.flight_rule_counts, plans.FLIGHT_RULES_SQL),
+    (plans.carrier_route_delay_percentiles, plans.CARRIER_ROUTE_PERCENTILES_SQL),
+    (plans.airport_hourly_congestion, plans.AIRPORT_HOURLY_SQL),
 ]
 
 
