@@ -7,7 +7,7 @@ result is exactly what a later reader sees.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -81,15 +81,17 @@ def ingest_places(
     """Load the gazetteer; quarantine rows with a NULL id or an id seen earlier; write.
 
     "Earlier" is the input order: the scan numbers rows in file order, and for each id
-    the first row is kept.  Codes stay strings with their leading zeros.
+    the first row is kept.  The first position per id is a map-side aggregate joined back,
+    so an id repeated on very many rows is never gathered into one ordered group.  Codes
+    stay strings with their leading zeros.
     """
     rows = read_table(spark, source, "places", fmt).withColumn(
         "_seq", F.monotonically_increasing_id()
     )
-    w = Window.partitionBy("id").orderBy("_seq")
-    ranked = rows.withColumn("_n", F.row_number().over(w))
+    firsts = rows.filter(F.col("id").isNotNull()).groupBy("id").agg(F.min("_seq").alias("_first"))
+    ranked = rows.join(firsts, "id", "left")
     reason = F.when(F.col("id").isNull(), F.lit("null_id")).when(
-        F.col("_n") > 1, F.lit("repeated_id")
+        F.col("_seq") != F.col("_first"), F.lit("repeated_id")
     )
     ranked = ranked.withColumn("reason", reason)
     ranked.filter(F.col("reason").isNotNull()).select(*schemas.PLACE_COLUMNS, "reason").write.parquet(quarantine)
