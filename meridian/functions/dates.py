@@ -25,13 +25,13 @@ def epoch_ms_month(ms) -> Column:
     return F.date_format(F.date_from_unix_date(days), "yyyy-MM")
 
 
-def scheduled_departure(date_col="flight_date", hhmm="CRSDepTime") -> Column:
-    """Scheduled departure as a timestamp without zone: the date plus the ``hhmm`` clock.
+def scheduled_departure(date_col, hhmm="CRSDepTime") -> Column:
+    """Scheduled departure as a timestamp: the flight date plus the ``hhmm`` clock, in UTC.
 
-    ``2400`` means midnight at the end of the day.
+    Built from epoch seconds, so it does not depend on the session time zone.  ``2400``
+    means midnight at the end of the day; a NULL date or clock gives NULL.
     """
+    d = F.col(date_col) if isinstance(date_col, str) else date_col
     c = F.col(hhmm)
     minutes = F.floor(c / 100) * 60 + F.pmod(c, F.lit(100))
-    return F.col(date_col).cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), F.lit(0), minutes.cast("int"), F.lit(0)
-    )
+    return F.timestamp_seconds(F.unix_date(d).cast("bigint") * 86400 + minutes.cast("bigint") * 60)

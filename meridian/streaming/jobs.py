@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.dates import epoch_ms_month, flight_date
+from ..functions.dates import epoch_ms_month, flight_date, scheduled_departure
 from ..functions.text import country_key, is_yes
 from ..operators.graph import parse_follow_lines
 from ..sources import place_table, schemas
@@ -146,11 +146,7 @@ def windowed_departures(spark: SparkSession, source: str, target: str, checkpoin
     already closed window are dropped, which keeps the state bounded.
     """
     rows = read_stream(spark, source, "flights", fmt, files_per_batch)
-    clock = F.col("CRSDepTime")
-    minutes = F.floor(clock / 100) * 60 + F.pmod(clock, F.lit(100))
-    dep = F.timestamp_seconds(
-        F.unix_date(flight_date()).cast("bigint") * 86400 + minutes.cast("bigint") * 60
-    )
+    dep = scheduled_departure(flight_date(), "CRSDepTime")
     timed = rows.select("Origin", dep.alias("dep_ts")).filter(F.col("dep_ts").isNotNull())
     counts = (
         timed.withWatermark("dep_ts", lateness)
