@@ -1,4 +1,4 @@
-"""Flight jobs against their reference SQL, on the shared tables and the odd copy."""
+"""Flight jobs against SQL statements of their results, on the shared tables and the odd copy."""
 
 from __future__ import annotations
 

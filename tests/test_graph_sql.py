@@ -1,4 +1,4 @@
-"""Graph jobs against their reference SQL."""
+"""Graph jobs against SQL statements of their results."""
 
 from __future__ import annotations
 

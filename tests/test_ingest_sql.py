@@ -1,4 +1,4 @@
-"""Ingest and merge jobs against their reference SQL."""
+"""Ingest and merge jobs against SQL statements of their results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Place jobs against their reference SQL."""
+"""Place jobs against SQL statements of their results."""
 
 from __future__ import annotations
 
