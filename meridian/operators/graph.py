@@ -134,19 +134,18 @@ def pagerank(
     """PageRank of every vertex on the distinct edges (weights ignored, loops kept).
 
     ``r(v) = reset + (1 - reset) * sum over u -> v of r(u) / outdeg(u)``, starting from 1;
-    vertices without out-edges pass nothing on.  Rounds run until no rank moves by more
-    than ``tol`` from one round to the next; the ranks are then scaled to sum to the
-    number of vertices.
-
-    The edge table, with each edge's share ``1 / outdeg(src)``, and the vertex table are
-    hash-partitioned once and checkpointed.  A round joins the shares with the ranks,
-    sums them per destination (partially, before the shuffle) and joins the sums to the
-    vertex table.  ``rounds_per_job`` rounds are chained in one plan; its result, with an
-    observed metric holding the largest move of its last round, is written as a table in
-    this run's checkpoint folder, so each group of rounds is one job, the next group
-    starts from a plan without lineage, and a lost executor costs at most one group.
-    Convergence is checked after each group, so up to ``rounds_per_job - 1`` extra rounds
-    may run, which only brings the ranks closer to the fixed point.  Raises if
+    vertices without out-edges pass nothing on.  Rounds run until the first round in which
+    no rank moves by more than ``tol``; its ranks are then scaled to sum to the number of
+    vertices.
+
+    The edge table, with each edge's share ``1 / outdeg(src)``, is hash-partitioned by
+    ``src`` once and checkpointed.  A round joins the shares with the ranks, sums them per
+    destination (partially, before the shuffle) and joins the sums to the previous ranks.
+    ``rounds_per_job`` rounds are chained in one plan whose output keeps every round's
+    ranks as columns, while observed metrics collect each round's largest move; the
+    output is written as a table in this run's checkpoint folder.  So a group of rounds is
+    one job, the next group starts from a plan without lineage, a lost executor costs at
+    most one group, and the result is exactly that of the first converged round.  Raises if
     ``max_rounds`` pass without convergence.
     """
     spark = edges.sparkSession
@@ -158,42 +157,48 @@ def pagerank(
         .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("share"))
         .repartition(n_part, "src")
     )
-    verts = _persist_round(vertices(links).repartition(n_part, "id"))
     damping = 1.0 - reset
+    per_job = max(1, rounds_per_job)
 
-    def one_round(ranks: DataFrame) -> DataFrame:
+    def one_round(state: DataFrame, prev: str, new: str) -> DataFrame:
         contrib = (
-            shares.join(ranks.withColumnRenamed("id", "src"), "src")
+            shares.join(state.select(F.col("id").alias("src"), F.col(prev).alias("_r")), "src")
             .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
-        )
-        return verts.join(contrib, "id", "left").select(
-            "id", (F.lit(reset) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
+            .agg(F.sum(F.col("_r") * F.col("share")).alias("_in"))
         )
+        rank = F.lit(reset) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))
+        return state.join(contrib, "id", "left").withColumn(new, rank).drop("_in")
 
     folder = work_dir(spark, "pagerank")
-    ranks = verts.select("id", F.lit(1.0).alias("rank"))
+    state = _persist_round(vertices(links).repartition(n_part, "id")).select(
+        "id", F.lit(1.0).alias("r0")
+    )
     spent = None
     done = 0
     while done < max_rounds:
-        before = ranks
-        for _ in range(max(1, rounds_per_job) - 1):
-            before = one_round(before)
-        after = one_round(before)
-        done += max(1, rounds_per_job)
-        moves = after.join(before.withColumnRenamed("rank", "_old"), "id").select(
-            "id", "rank", F.abs(F.col("rank") - F.col("_old")).alias("_moved")
-        )
-        watch = Observation(f"pagerank_round_{done}")
-        path = f"{folder}/round={done}"
-        moves.observe(watch, F.max("_moved").alias("d")).select("id", "rank").write.parquet(path)
-        moved = watch.get["d"]
+        cols = [f"r{i}" for i in range(per_job + 1)]
+        step = state
+        for i in range(1, per_job + 1):
+            step = one_round(step, cols[i - 1], cols[i])
+        watch = Observation(f"pagerank_rounds_{done + per_job}")
+        moves = [F.max(F.abs(F.col(cols[i]) - F.col(cols[i - 1]))).alias(f"m{i}") for i in range(1, per_job + 1)]
+        path = f"{folder}/rounds={done + per_job}"
+        step.observe(watch, *moves).select("id", *cols[1:]).write.parquet(path)
+        metrics = watch.get
         if spent is not None:
             remove_own_folder(spark, spent)
         spent = path
-        ranks = spark.read.parquet(path)
-        if moved is None or moved <= tol:
+        written = spark.read.parquet(path)
+        first = next(
+            (i for i in range(1, per_job + 1)
+             if metrics[f"m{i}"] is None or metrics[f"m{i}"] <= tol),
+            None,
+        )
+        if first is not None:
+            ranks = written.select("id", F.col(cols[first]).alias("rank"))
             break
+        done += per_job
+        state = written.select("id", F.col(cols[-1]).alias("r0"))
     else:
         raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
     total = ranks.agg(F.sum("rank").alias("t"), F.count(F.lit(1)).alias("n")).first()

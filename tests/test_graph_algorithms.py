@@ -49,12 +49,12 @@ def test_pagerank_small_graph(spark):
 def test_pagerank_matches_numpy_on_table(spark):
     edges = plans.social_graph_edges(spark, tables_dir("sf0.01"))
     pairs = [(r["src"], r["dst"]) for r in edges.collect()]
-    # Both stop within the tolerance of the same fixed point; the library may run a few
-    # rounds past the first one below it, so compare with the converged ranks.
-    want = _numpy_pagerank(pairs, tol=1e-12)
-    got = {r["id"]: r["rank"] for r in ops.pagerank(edges).collect()}
-    assert set(got) == set(want)
-    assert max(abs(got[k] - want[k]) for k in want) < 1e-3
+    # Both stop at the first round in which no rank moves by more than the tolerance.
+    want = _numpy_pagerank(pairs)
+    for per_job in (1, 4):
+        got = {r["id"]: r["rank"] for r in ops.pagerank(edges, rounds_per_job=per_job).collect()}
+        assert set(got) == set(want)
+        assert max(abs(got[k] - want[k]) for k in want) < 1e-9
     assert sum(got.values()) == pytest.approx(len(got))
     assert min(got.values()) > 0
 
