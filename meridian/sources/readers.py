@@ -2,11 +2,16 @@
 
 All readers take a path and a declared schema; none infers types.  Text layouts:
 
-* flights, carriers, airports: comma-separated with a header; flights use ``NA`` for NULL.
+* flights: comma-separated with a header, no quoting, ``NA`` for NULL.
+* carriers, airports, country codes: CSV with a header; values may be quoted and hold
+  commas, quotes and surrounding blanks.
 * places: tab-separated gazetteer without header; quotes have no meaning.
-* country codes: comma-separated with a header; names may be quoted and hold commas.
+* place updates: tab-separated with a header; quotes have no meaning.
 * players: comma-separated without header; quotes have no meaning.
 * social dump: plain text, one line per row.
+
+Unquoted layouts are read as lines and split with Spark's built-in ``split``, so an empty
+field stays the empty string (Spark's CSV reader would turn it into NULL).
 """
 
 from __future__ import annotations
