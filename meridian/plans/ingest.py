@@ -18,9 +18,7 @@ from .players import PLAYER_ROWS_SQL
 
 def flights_ingest(spark: SparkSession, tables: str) -> DataFrame:
     out = work_dir(spark, "flights_ingest")
-    return ingest.ingest_flights(
-        spark, table_path(tables, "flights"), f"{out}/flights", f"{out}/quarantine", "parquet"
-    )
+    return ingest.ingest_flights(spark, table_path(tables, "flights"), out, "parquet")
 
 
 FLIGHTS_INGEST_SQL = """

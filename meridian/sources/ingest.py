@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from ..functions.dates import flight_date
 from ..operators import flights as flight_ops
@@ -26,26 +26,46 @@ def with_flight_date(flights: DataFrame) -> DataFrame:
     return flights.select(*schemas.FLIGHT_COLUMNS, flight_date().alias("flight_date"))
 
 
+def flight_table_path(out: str) -> str:
+    """The flight table written by ``ingest_flights(..., out)``."""
+    return f"{out}/_part=table"
+
+
+def flight_quarantine_path(out: str) -> str:
+    """The quarantined rows written by ``ingest_flights(..., out)``."""
+    return f"{out}/_part=quarantine"
+
+
 def ingest_flights(
-    spark: SparkSession, source: str, target: str, quarantine: str, fmt: str = "text",
-    view: str = "airtraffic",
+    spark: SparkSession, source: str, out: str, fmt: str = "text", view: str = "airtraffic",
 ) -> DataFrame:
-    """Load raw flights, quarantine rows without a valid date, write the rest by Year/Month.
+    """Load raw flights in one pass: valid rows to the table, invalid dates to quarantine.
 
-    Text input is the header CSV layout with ``NA`` for NULL.  Quarantined rows keep all
-    29 columns and a ``reason``.  The written table is registered as SQL view ``view``.
+    Text input is the header CSV layout with ``NA`` for NULL.  Each row is written once,
+    partitioned by its outcome and then by Year and Month: the table is
+    ``flight_table_path(out)`` (partitioned by Year and Month) and the quarantine, with all
+    29 columns and a ``reason``, is ``flight_quarantine_path(out)``.  The table is
+    registered as SQL view ``view`` and returned.
     """
     rows = with_flight_date(read_table(spark, source, "flights", fmt))
-    bad = rows.filter(F.col("flight_date").isNull()).select(
-        *schemas.FLIGHT_COLUMNS, F.lit("invalid_date").alias("reason")
+    bad = F.col("flight_date").isNull()
+    staged = rows.withColumn("reason", F.when(bad, F.lit("invalid_date"))).withColumn(
+        "_part", F.when(bad, F.lit("quarantine")).otherwise(F.lit("table"))
     )
-    bad.write.parquet(quarantine)
-    rows.filter(F.col("flight_date").isNotNull()).write.partitionBy("Year", "Month").parquet(target)
-    table = read_flight_table(spark, target)
+    staged.write.partitionBy("_part", "Year", "Month").parquet(out)
+    table = read_flight_table(spark, flight_table_path(out))
     table.createOrReplaceTempView(view)
     return table
 
 
+def read_flight_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Quarantined rows of ``ingest_flights(..., out)``: the 29 columns and ``reason``."""
+    schema = StructType(list(schemas.FLIGHTS.fields) + [StructField("reason", StringType(), True)])
+    return spark.read.schema(schema).parquet(flight_quarantine_path(out)).select(
+        *schemas.FLIGHT_COLUMNS, "reason"
+    )
+
+
 def read_flight_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a flight table written by the ingest or incremental-load jobs, columns in order."""
     return spark.read.schema(FLIGHTS_WITH_DATE).parquet(path).select(

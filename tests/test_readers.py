@@ -72,12 +72,12 @@ def test_flight_ingest_quarantines_invalid_dates(spark):
     with open(f"{src}/flights.csv", "w") as fh:
         fh.write("\n".join([header] + body) + "\n")
     out = tempfile.mkdtemp(prefix="meridian-ingest-")
-    table = ingest.ingest_flights(spark, src, f"{out}/t", f"{out}/q", "text")
+    table = ingest.ingest_flights(spark, src, f"{out}/t", "text")
     rows = table.collect()
     assert [r["FlightNum"] for r in rows] == [1]
     assert rows[0]["ArrDelay"] is None and rows[0]["CancellationCode"] == ""
     assert str(rows[0]["flight_date"]) == "2008-05-10"
-    q = spark.read.parquet(f"{out}/q").collect()
+    q = ingest.read_flight_quarantine(spark, f"{out}/t").collect()
     assert sorted(r["FlightNum"] for r in q) == [2, 3]
     assert {r["reason"] for r in q} == {"invalid_date"}
     assert spark.sql("SELECT count(*) FROM airtraffic").first()[0] == 1
