@@ -217,41 +217,56 @@ def pagerank_highest(edges: DataFrame, tol: float = 1e-4) -> DataFrame:
     )
 
 
-def connected_groups(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Weakly connected groups, each vertex labelled by the smallest id of its group.
-
-    Each round, every vertex takes the smallest label among itself and its neighbours,
-    then jumps to its label's label (a vertex of the same group with a label no larger).
-    The jump lets labels travel doubling distances, so a long chain settles in a number of
-    rounds logarithmic in its length rather than linear.  Labels are checkpointed every
-    round; the loop ends when no label changes.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Components of an undirected graph: ``links(src, dst)`` -> ``(id, component_id)``.
+
+    ``component_id`` is the smallest id reachable; every id at either end of a link gets one
+    row, self-links included.  Large-star and small-star steps alternate: the first hangs
+    each vertex's larger neighbours on its smallest neighbour, the second joins the smaller
+    ones.  The links shrink to one star per component in about log2(n) rounds squared at
+    worst and a handful in practice, whatever the order of ids along a chain.  A round is
+    aggregates (partial first) and a join with one row per vertex on one side, so the links
+    of a hub can be split by skew-join handling.  Each round is checkpointed.
     """
-    links = edges.filter(F.col("src") != F.col("dst")).select("src", "dst")
-    undirected = _persist_round(
-        links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    ids = vertices(links)
+    stars = _persist_round(
+        links.filter(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct()
     )
-    labels = _persist_round(vertices(edges).select("id", F.col("id").alias("group_id")))
-    for _ in range(max_rounds):
-        offers = (
-            undirected.join(labels.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("group_id").alias("_offer"))
-        )
-        step = labels.join(offers, "id", "left").select(
-            "id", F.least("group_id", F.coalesce("_offer", "group_id")).alias("_g"),
-            F.col("group_id").alias("_before"),
-        )
-        target = step.select(F.col("id").alias("_g"), F.col("_g").alias("_gg"))
-        new = _persist_round(
-            step.join(target, "_g", "left").select(
-                "id", F.least("_g", F.coalesce("_gg", "_g")).alias("group_id"), "_before"
-            )
-        )
-        changed = new.filter(F.col("group_id") < F.col("_before")).limit(1).count()
-        labels = new.drop("_before")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"label propagation did not converge within {max_rounds} rounds")
+    before = _fingerprint(stars)
+    while before[0]:
+        stars = _persist_round(_small_star(_large_star(stars)))
+        after = _fingerprint(stars)
+        if after == before:
+            break
+        before = after
+    return ids.join(stars.withColumnRenamed("src", "id"), "id", "left").select(
+        "id", F.coalesce("dst", "id").alias("component_id")
+    )
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Number of links and an order-free hash of them."""
+    h = F.xxhash64("src", "dst")
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(h.bitwiseAND(0xFFFFFFFF))).first())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("_m")).select("src", F.least("src", "_m").alias("_m"))
+    return both.filter("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("src").agg(F.min("dst").alias("_m"))
+    hung = links.join(least, "src").filter("dst != _m").select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+    return hung.union(least.select("src", F.col("_m").alias("dst"))).distinct()
+
+
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """Weakly connected groups, each vertex labelled by the smallest id of its group."""
+    return connected_components(edges.select("src", "dst")).withColumnRenamed("component_id", "group_id")
 
 
 def _simple_links(edges: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
@@ -132,7 +134,16 @@ def test_suggestions_exclude_followed_and_self(spark):
     assert not any(u == 1 and v in (2, 3, 5) for u, v, _, _ in got)
 
 
-def test_connected_groups_long_chain_converges(spark):
-    pairs = [(i, i + 1) for i in range(200, 0, -1)]
-    got = {r["id"]: r["group_id"] for r in ops.connected_groups(_edges(spark, pairs), max_rounds=20).collect()}
-    assert set(got.values()) == {1} and len(got) == 201
+@pytest.mark.parametrize("order", ["ascending", "descending", "shuffled"])
+def test_connected_groups_long_chain_settles_in_few_rounds(spark, order, monkeypatch):
+    ids = list(range(1, 601))
+    if order == "descending":
+        ids.reverse()
+    if order == "shuffled":
+        random.Random(5).shuffle(ids)
+    rounds = []
+    monkeypatch.setattr(ops, "_small_star", lambda links, f=ops._small_star: rounds.append(1) or f(links))
+    links = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    got = {r["id"]: r["component_id"] for r in ops.connected_components(links).collect()}
+    assert set(got.values()) == {1} and len(got) == 600
+    assert len(rounds) <= 15
