@@ -5,7 +5,8 @@ largest image, so half as many permutations are evaluated as values are kept.  D
 agree on a band of values meet in a bucket.  Pairs from buckets are confirmed on their full
 shingle sets.  A bucket doesn't compare all its pairs: its members are compared with a few
 pivots, members that are linked by then need no further comparison, and more pivots follow
-until every bucket is one component or each of its pairs was compared.
+until every bucket is one component or each of its pairs was compared.  Documents of crowded
+buckets are compared in blocks instead, where one matrix product counts all shared shingles.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ PERMUTATIONS, BAND = 80, 4
 #: Bits by which the one-bit signatures of a similar pair may differ: 20 are expected, and more
 #: than 45 have a chance of about 1e-8.
 DIFFERENT = 45
+#: Members from which a bucket is crowded, and documents in a block.
+CROWDED, BLOCK = 200, 400
 _FACTORS = np.random.default_rng(77).integers(0, 2**63, PERMUTATIONS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -103,6 +106,64 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(_alike, "src bigint, dst bigint")
 
 
+def _similar(shingles: list[np.ndarray]) -> np.ndarray:
+    """Matrix of which sets are similar enough."""
+    sizes = np.array([len(x) for x in shingles])
+    names, owner = np.concatenate(shingles), np.repeat(np.arange(len(shingles)), sizes)
+    order = np.argsort(names, kind="stable")
+    names, owner = names[order], owner[order]
+    column = np.cumsum(np.append(False, names[1:] != names[:-1]))
+    several = np.bincount(column)[column] > 1
+    owner, column = owner[several], column[several]
+    column = np.cumsum(np.append(False, column[1:] != column[:-1])) if len(column) else column
+    shared = np.zeros((len(shingles), len(shingles)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, [first, first + 4096])
+        held = np.zeros((len(shingles), 4096), np.float32)
+        held[owner[a:b], column[a:b] - first] = 1
+        shared += held @ held.T
+    np.fill_diagonal(shared, sizes)  # shingles of one document alone were left out
+    shared = shared.astype(np.int64)
+    return 100 * shared >= SIMILAR * (sizes[:, None] + sizes[None, :] - shared)
+
+
+def _link_block(block: pa.Table) -> pa.Table:
+    """Links that join the same documents as all links between the rows of a block would."""
+    block = block.sort_by("doc_id").combine_chunks()
+    ids = block["doc_id"].to_numpy()
+    near = _similar(list(shingle_sets(block["text"].combine_chunks())))
+    least = np.arange(len(ids))
+    while True:
+        new = np.where(near, least[None, :], len(ids)).min(axis=1)
+        new = np.minimum(new, new[new])
+        if (new == least).all():
+            break
+        least = new
+    joined = np.flatnonzero(least != np.arange(len(ids)))
+    return pa.table({"src": ids[joined], "dst": ids[least[joined]]})
+
+
+def crowds(members: DataFrame) -> DataFrame:
+    """Groups (id, component_id) of documents that crowded buckets (bucket, rep) connect."""
+    least = members.groupBy("bucket").agg(F.min("rep").alias("dst"))
+    return connected_components(members.join(least, "bucket").select(F.col("rep").alias("src"), "dst").distinct())
+
+
+def crowded_links(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links among the documents of each group (id, component_id).
+
+    Every pair of a group's blocks is one task, so each text is sent once per block.
+    """
+    blocks = groups.groupBy("component_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("_blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("_blocks"))
+    dealt = groups.join(blocks, "component_id").select(
+        F.col("id").alias("doc_id"), "component_id", own.alias("_own"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other")
+    )
+    pair = dealt.withColumns({"_a": F.least("_own", "_other"), "_b": F.greatest("_own", "_other")})
+    sent = texts.join(pair, "doc_id").select("component_id", "_a", "_b", "doc_id", "text")
+    return sent.groupBy("component_id", "_a", "_b").applyInArrow(_link_block, "src bigint, dst bigint")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Shingles, component and whether to keep each document: doc_id, n_shingles, component_id, kept.
 
@@ -129,7 +190,7 @@ def compare_buckets(sets: DataFrame, docs: DataFrame) -> DataFrame:
 
     A pair is confirmed on its texts only if its one-bit signatures are close, which spares
     documents that share a passage but little else.  A round compares each bucket's first pivots with the members outside their component.
-    Pivots leave their bucket then, and buckets that are one component are done.  The first
+    Pivots leave their bucket then, and buckets that are one component or crowd are done.  The first
     round has one pivot a bucket, later ones have eight, sixteen and so on.
     """
     buckets = sets.select("rep", F.explode("bands").alias("bucket"))
@@ -138,19 +199,25 @@ def compare_buckets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     apart = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("_bits")[i])) for i in range(3)), F.lit(0))
     texts = docs.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
     texts = stored(texts, "candidate-texts")
-    links, pivots = None, 1
+    crowd = members.groupBy("bucket").count().filter(F.col("count") > CROWDED).select("bucket")
+    together = crowds(members.join(crowd, "bucket").select("bucket", "rep")).checkpoint()
+    links, pivots = crowded_links(together, texts).distinct().checkpoint(), 1
+    together = together.select(F.col("id").alias("rep"), F.col("component_id").alias("crowd"))
+    members = members.join(crowd, "bucket", "left_anti").join(together, "rep", "left")
+    members = members.withColumn("crowd", F.coalesce("crowd", "rep")).checkpoint()
     while not members.isEmpty():
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("rep"))
         first = members.withColumn("_place", place).filter(F.col("_place") <= pivots)
-        heads = first.select("bucket", F.col("rep").alias("dst"), F.col("component_id").alias("_other"), F.col("bits").alias("_bits"))
-        near = (heads["bucket"] == members["bucket"]) & F.expr("dst < rep AND component_id != _other") & (apart <= DIFFERENT)
+        heads = first.select("bucket", F.col("rep").alias("dst"), F.col("component_id").alias("_other"), F.col("bits").alias("_bits"), F.col("crowd").alias("_crowd"))
+        near = (heads["bucket"] == members["bucket"]) & F.expr("dst < rep AND component_id != _other AND crowd != _crowd") & (apart <= DIFFERENT)
         pairs = members.join(heads, near).select(F.col("rep").alias("src"), "dst")
         new = confirmed(pairs.distinct(), texts).checkpoint()
-        links = new if links is None else links.union(new)
+        links = links.union(new)
         groups = connected_components(links).withColumnRenamed("id", "rep")
         left = members.drop("component_id").join(first.select("bucket", "rep"), ["bucket", "rep"], "left_anti")
-        left = left.join(groups, "rep", "left").select("bucket", "rep", "bits", F.coalesce("component_id", "rep").alias("component_id"))
-        open_ = left.groupBy("bucket").agg(F.min("component_id").alias("a"), F.max("component_id").alias("b")).filter("a < b")
+        left = left.join(groups, "rep", "left").select("bucket", "rep", "bits", "crowd", F.coalesce("component_id", "rep").alias("component_id"))
+        ends = [f(c).alias(f"{f.__name__}_{c}") for c in ("component_id", "crowd") for f in (F.min, F.max)]
+        open_ = left.groupBy("bucket").agg(*ends).filter("min_component_id < max_component_id AND min_crowd < max_crowd")
         members = left.join(open_.select("bucket"), "bucket").checkpoint()
         pivots = max(8, pivots * 2)
-    return links if links is not None else buckets.sparkSession.createDataFrame([], "src bigint, dst bigint")
+    return links
