@@ -3,10 +3,9 @@
 Each permutation of the shingle hashes gives two signature values, its smallest and its
 largest image, so half as many permutations are evaluated as values are kept.  Documents that
 agree on a band of values meet in a bucket.  Pairs from buckets are confirmed on their full
-shingle sets.  A bucket doesn't compare all its pairs: its members are compared with a few
-pivots, members that are linked by then need no further comparison, and more pivots follow
-until every bucket is one component or each of its pairs was compared.  Documents of crowded
-buckets are compared in blocks instead, where one matrix product counts all shared shingles.
+shingle sets.  A bucket's members are compared with one pivot first; those that are linked by
+then need no further comparison.  Documents of crowded buckets are compared in blocks instead,
+where one matrix product counts all shared shingles.
 """
 
 from __future__ import annotations
@@ -189,9 +188,9 @@ def compare_buckets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Confirmed links (src, dst) that join all similar sets (rep, bands, bits).
 
     A pair is confirmed on its texts only if its one-bit signatures are close, which spares
-    documents that share a passage but little else.  A round compares each bucket's first pivots with the members outside their component.
-    Pivots leave their bucket then, and buckets that are one component or crowd are done.  The first
-    round has one pivot a bucket, later ones have eight, sixteen and so on.
+    documents that share a passage but little else.  Crowded buckets
+    are compared in blocks.  The others first compare each member with one pivot, then all pairs
+    that aren't in one component by now.
     """
     buckets = sets.select("rep", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("rep").alias("a"), F.max("rep").alias("b")).filter("a < b").select("bucket")
@@ -201,23 +200,21 @@ def compare_buckets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     texts = stored(texts, "candidate-texts")
     crowd = members.groupBy("bucket").count().filter(F.col("count") > CROWDED).select("bucket")
     together = crowds(members.join(crowd, "bucket").select("bucket", "rep")).checkpoint()
-    links, pivots = crowded_links(together, texts).distinct().checkpoint(), 1
+    links = crowded_links(together, texts).distinct()
     together = together.select(F.col("id").alias("rep"), F.col("component_id").alias("crowd"))
     members = members.join(crowd, "bucket", "left_anti").join(together, "rep", "left")
     members = members.withColumn("crowd", F.coalesce("crowd", "rep")).checkpoint()
-    while not members.isEmpty():
+    for pivots in (1, CROWDED):
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("rep"))
         first = members.withColumn("_place", place).filter(F.col("_place") <= pivots)
-        heads = first.select("bucket", F.col("rep").alias("dst"), F.col("component_id").alias("_other"), F.col("bits").alias("_bits"), F.col("crowd").alias("_crowd"))
-        near = (heads["bucket"] == members["bucket"]) & F.expr("dst < rep AND component_id != _other AND crowd != _crowd") & (apart <= DIFFERENT)
-        pairs = members.join(heads, near).select(F.col("rep").alias("src"), "dst")
-        new = confirmed(pairs.distinct(), texts).checkpoint()
-        links = links.union(new)
-        groups = connected_components(links).withColumnRenamed("id", "rep")
-        left = members.drop("component_id").join(first.select("bucket", "rep"), ["bucket", "rep"], "left_anti")
-        left = left.join(groups, "rep", "left").select("bucket", "rep", "bits", "crowd", F.coalesce("component_id", "rep").alias("component_id"))
-        ends = [f(c).alias(f"{f.__name__}_{c}") for c in ("component_id", "crowd") for f in (F.min, F.max)]
-        open_ = left.groupBy("bucket").agg(*ends).filter("min_component_id < max_component_id AND min_crowd < max_crowd")
-        members = left.join(open_.select("bucket"), "bucket").checkpoint()
-        pivots = max(8, pivots * 2)
+        heads = first.select(
+            "bucket", F.col("rep").alias("dst"), F.col("component_id").alias("_other"), F.col("bits").alias("_bits"), F.col("crowd").alias("_crowd")
+        )
+        near = (heads["bucket"] == members["bucket"]) & F.expr("dst < rep AND component_id != _other AND crowd != _crowd")
+        pairs = members.join(heads, near & (apart <= DIFFERENT)).select(F.col("rep").alias("src"), "dst")
+        links = links.union(confirmed(pairs.distinct(), texts)).checkpoint()
+        if pivots == 1:
+            groups = connected_components(links).withColumnRenamed("id", "rep")
+            members = members.drop("component_id").join(groups, "rep", "left")
+            members = members.withColumn("component_id", F.coalesce("component_id", "rep")).checkpoint()
     return links
