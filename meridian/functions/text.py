@@ -23,19 +23,24 @@ def is_hotel(name) -> Column:
     return F.lower(_col(name)).contains("hotel")
 
 
+def stripped(c) -> Column:
+    """The value without surrounding white space of any kind (spaces, tabs, line ends)."""
+    return F.btrim(_col(c), F.lit(" \t\n\r\f\v"))
+
+
 def trimmed_equals(c, value: str) -> Column:
     """1.0 when the value without surrounding white space equals ``value`` exactly, else 0.0."""
-    return F.when(F.trim(_col(c)) == F.lit(value), F.lit(1.0)).otherwise(F.lit(0.0))
+    return F.when(stripped(c) == F.lit(value), F.lit(1.0)).otherwise(F.lit(0.0))
 
 
 def is_yes(c) -> Column:
     """True when the value, trimmed and lower-cased, is ``yes``; NULL counts as no."""
-    return F.coalesce(F.lower(F.trim(_col(c))) == F.lit("yes"), F.lit(False))
+    return F.coalesce(F.lower(stripped(c)) == F.lit("yes"), F.lit(False))
 
 
 def country_key(c) -> Column:
     """Country trimmed and upper-cased; NULL or empty becomes ``UNKNOWN``."""
-    v = F.upper(F.trim(_col(c)))
+    v = F.upper(stripped(c))
     return F.when(v.isNull() | (v == F.lit("")), F.lit("UNKNOWN")).otherwise(v)
 
 

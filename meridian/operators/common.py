@@ -2,25 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables (airports, carriers, country codes) are broadcast only while they stay
-# below this many rows; beyond it the join falls back to Spark's shuffle strategies.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it costs little even when the table
-    turns out to be large; a large table is returned unmarked and joined by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def ratio(numerator, denominator):
     """``numerator / denominator`` as double, NULL when the denominator is 0 or NULL."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

@@ -16,7 +16,7 @@ from ..functions.dates import date_text, flight_date
 from ..functions.geo import EARTH_RADIUS_MILES, haversine
 from ..functions.text import known_tail
 from ..sources.schemas import FLIGHT_COLUMNS
-from .common import bounded_broadcast, ratio
+from .common import ratio
 
 # ---------------------------------------------------------------------------
 # Counting and filtering
@@ -70,7 +70,7 @@ def route_carrier_counts(
         .groupBy("UniqueCarrier")
         .agg(F.count(F.lit(1)).alias("Num"))
     )
-    names = bounded_broadcast(carriers.select("Code", "Description"))
+    names = (carriers.select("Code", "Description"))
     return (
         counts.join(names, counts["UniqueCarrier"] == names["Code"], "inner")
         .select("Description", "Num")
@@ -124,7 +124,7 @@ def cancellation_rate(
     )
     if not include_zero:
         rates = rates.filter(F.col("percentage") > 0)
-    names = bounded_broadcast(airports.select("iata", "airport", "city"))
+    names = (airports.select("iata", "airport", "city"))
     return (
         rates.join(names, rates["Origin"] == names["iata"], "inner")
         .select("airport", "city", "percentage")
@@ -171,7 +171,7 @@ def delay_least_squares_by_carrier(flights: DataFrame) -> DataFrame:
 
 
 def _daily_delay(flights: DataFrame, keys: list[str]) -> DataFrame:
-    return flights.groupBy(*keys, flight_date().alias("date")).agg(
+    return flights.filter(flight_date().isNotNull()).groupBy(*keys, flight_date().alias("date")).agg(
         F.sum("DepDelay").alias("s"), F.count("DepDelay").alias("c")
     )
 
@@ -348,7 +348,7 @@ def route_distance_check(flights: DataFrame, airports: DataFrame) -> DataFrame:
     routes = flights.groupBy("Origin", "Dest").agg(
         F.min("Distance").alias("reported_min"), F.max("Distance").alias("reported_max")
     )
-    ap = bounded_broadcast(airports.select("iata", "lat", "long"))
+    ap = (airports.select("iata", "lat", "long"))
     o, d = ap.alias("o"), ap.alias("d")
     joined = routes.join(o, routes["Origin"] == F.col("o.iata")).join(
         d, routes["Dest"] == F.col("d.iata")
@@ -404,34 +404,33 @@ def aircraft_daily_rotation(flights: DataFrame) -> DataFrame:
 def delay_propagation_chains(flights: DataFrame) -> DataFrame:
     """Late-aircraft delay attributed to the leg that started each chain of late legs.
 
-    Per aircraft and day, legs in scheduled order: a leg whose LateAircraftDelay is
-    positive inherited its delay from the aircraft's previous leg, so it continues that
-    leg's chain; any other leg starts a new chain.  One row per chain with inherited
-    minutes: the root leg (FlightNum, Origin, Dest, CRSDepTime, its own ArrDelay), the
-    number of later legs in the chain and the late-aircraft minutes they carried.
+    Per aircraft and day, legs in scheduled order: a leg with late-aircraft minutes continues
+    the chain of the aircraft's previous leg if that one arrived late; any other leg starts a
+    new chain.  One row per chain with inherited minutes (``attributed`` true): the root leg,
+    the number of later legs and the minutes they carried.  Late-aircraft minutes of legs
+    without a late leg before them stand in one row per aircraft and day, without a root and
+    with ``attributed`` false, so all rows add up to the minutes of all legs.
     """
-    legs = _legs(flights)
-    key = ["TailNum", "Year", "Month", "DayofMonth"]
-    order = [F.col("CRSDepTime").asc_nulls_last()] + _leg_order()
-    w = Window.partitionBy(*key).orderBy(*order)
-    inherits = (F.coalesce(F.col("LateAircraftDelay"), F.lit(0)) > 0) & (F.col("_n") > 1)
-    staged = legs.withColumn("_n", F.row_number().over(w)).withColumn("_inherits", inherits)
-    w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    staged = staged.withColumn(
-        "_chain", F.sum(F.when(F.col("_inherits"), 0).otherwise(1)).over(w_run)
-    )
+    w = Window.partitionBy("TailNum", "Year", "Month", "DayofMonth").orderBy(
+        F.col("CRSDepTime").asc_nulls_last(), *_leg_order()
+    )
+    late = F.coalesce("LateAircraftDelay", F.lit(0)) > 0
+    follows = F.coalesce(F.lag("ArrDelay").over(w) > 0, F.lit(False))
+    staged = _legs(flights).withColumns({"_n": F.row_number().over(w), "_late": late, "_inherits": late & follows})
+    starts = F.when(F.col("_inherits"), 0).otherwise(1)
+    staged = staged.withColumn("_chain", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    root = {"FlightNum": "root_flight", "Origin": "root_origin", "Dest": "root_dest",
+            "CRSDepTime": "root_crs_dep_time", "ArrDelay": "root_arr_delay"}
+    minutes = F.sum("LateAircraftDelay").cast("bigint").alias("minutes")
+    inherited = [F.count_if("_inherits").alias("downstream_legs"),
+                 F.sum(F.when(F.col("_inherits"), F.col("LateAircraftDelay"))).cast("bigint").alias("minutes")]
     chains = staged.groupBy("TailNum", "date", "_chain").agg(
-        F.min_by("FlightNum", "_n").alias("root_flight"),
-        F.min_by("Origin", "_n").alias("root_origin"),
-        F.min_by("Dest", "_n").alias("root_dest"),
-        F.min_by("CRSDepTime", "_n").alias("root_crs_dep_time"),
-        F.min_by("ArrDelay", "_n").alias("root_arr_delay"),
-        F.count_if(F.col("_inherits")).alias("downstream_legs"),
-        F.coalesce(
-            F.sum(F.when(F.col("_inherits"), F.col("LateAircraftDelay"))), F.lit(0)
-        ).cast("bigint").alias("attributed_minutes"),
-    )
-    return chains.filter(F.col("downstream_legs") > 0).drop("_chain")
+        *[F.min_by(c, "_n").alias(name) for c, name in root.items()], *inherited
+    ).filter("downstream_legs > 0").drop("_chain").withColumn("attributed", F.lit(True))
+    rest = staged.filter("_late AND NOT _inherits").groupBy("TailNum", "date").agg(
+        F.count(F.lit(1)).alias("downstream_legs"), minutes
+    ).withColumn("attributed", F.lit(False))
+    return chains.unionByName(rest, allowMissingColumns=True)
 
 
 # ---------------------------------------------------------------------------
@@ -458,8 +457,8 @@ COPY_BLOCK = 100_000
 
 def _row_rules(airports: DataFrame, carriers: DataFrame, rows: DataFrame) -> DataFrame:
     """``rows`` with ``_rules``: the rules (other than duplicate_row) each row breaks."""
-    iata = bounded_broadcast(airports.select(F.col("iata").alias("_code")).distinct())
-    codes = bounded_broadcast(
+    iata = (airports.select(F.col("iata").alias("_code")).distinct())
+    codes = (
         carriers.select(F.col("Code").alias("_code")).filter(F.col("_code").isNotNull()).distinct()
     )
     o = iata.select(F.col("_code").alias("_o"))

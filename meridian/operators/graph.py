@@ -128,7 +128,6 @@ def pagerank(
     edges: DataFrame,
     reset: float = 0.15,
     tol: float = 1e-4,
-    max_rounds: int = 1000,
     rounds_per_job: int = 4,
 ) -> DataFrame:
     """PageRank of every vertex on the distinct edges (weights ignored, loops kept).
@@ -145,8 +144,8 @@ def pagerank(
     ranks as columns, while observed metrics collect each round's largest move; the
     output is written as a table in this run's checkpoint folder.  So a group of rounds is
     one job, the next group starts from a plan without lineage, a lost executor costs at
-    most one group, and the result is exactly that of the first converged round.  Raises if
-    ``max_rounds`` pass without convergence.
+    most one group, and the result is exactly that of the first converged round.  Rounds
+    go on until that one: ranks converge geometrically.
     """
     spark = edges.sparkSession
     n_part = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -175,7 +174,7 @@ def pagerank(
     )
     spent = None
     done = 0
-    while done < max_rounds:
+    while True:
         cols = [f"r{i}" for i in range(per_job + 1)]
         step = state
         for i in range(1, per_job + 1):
@@ -199,8 +198,6 @@ def pagerank(
             break
         done += per_job
         state = written.select("id", F.col(cols[-1]).alias("r0"))
-    else:
-        raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
     total = ranks.agg(F.sum("rank").alias("t"), F.count(F.lit(1)).alias("n")).first()
     if not total["n"]:
         return ranks

@@ -22,7 +22,6 @@ from ..functions.geo import (
     within_latitude_band,
 )
 from ..functions.text import is_hotel, words
-from .common import bounded_broadcast
 
 
 def project_places(places: DataFrame) -> DataFrame:
@@ -97,7 +96,7 @@ def country_place_summary(places: DataFrame, country_codes: DataFrame) -> DataFr
             F.avg(F.when(F.col("dem") != -9999, F.col("dem"))).alias("avg_dem"),
         )
     )
-    names = bounded_broadcast(country_codes.select("Code", "Name"))
+    names = (country_codes.select("Code", "Name"))
     return agg.join(names, agg["country_code"] == names["Code"], "left").select(
         "country_code", F.coalesce(F.col("Name"), F.lit("")).alias("country"),
         "places", "hotels", "population", "avg_dem",
@@ -169,7 +168,7 @@ def hotels_near_airports(
     so the gazetteer is never shuffled for the join: each hotel probes a hash table of
     cells.  Only matches within the exact great-circle radius are kept.
     """
-    probes = bounded_broadcast(
+    probes = (
         _probe_cells(airports.select("iata", F.col("lat").alias("a_lat"),
                                      F.col("long").alias("a_lon")),
                      "a_lat", "a_lon", radius_km)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,14 +13,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints.
 
     On a cluster this must be a shared file system (HDFS, object store), and the cluster
-    sets ``spark.checkpoint.dir``.  Only when it is unset, as in a local test session, a
-    fresh local folder is created and registered.
+    sets ``spark.checkpoint.dir``.  Only when it is unset, a new folder on Hadoop's default
+    file system, which all machines of a cluster see, is registered.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="meridian-checkpoints-")
+        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        folder = jvm.org.apache.hadoop.fs.Path(f"/tmp/meridian-checkpoints/{uuid.uuid4().hex}")
+        root = jvm.org.apache.hadoop.fs.FileSystem.get(conf).makeQualified(folder).toString()
         spark.conf.set(CHECKPOINT_CONF, root)
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
@@ -39,6 +40,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/meridian/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run (e.g. a spent round).
 

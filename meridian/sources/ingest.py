@@ -15,6 +15,7 @@ from ..functions.dates import flight_date
 from ..operators import flights as flight_ops
 from ..operators import graph as graph_ops
 from ..operators import players as player_ops
+from ..session import path_exists
 from . import schemas
 from .readers import read_table
 
@@ -52,22 +53,37 @@ def ingest_flights(
     staged = rows.withColumn("reason", F.when(bad, F.lit("invalid_date"))).withColumn(
         "_part", F.when(bad, F.lit("quarantine")).otherwise(F.lit("table"))
     )
-    staged.write.partitionBy("_part", "Year", "Month").parquet(out)
+    # One task writes a month unless it is large, so files don't multiply with input tasks.
+    staged.hint("rebalance", "_part", "Year", "Month").write.partitionBy("_part", "Year", "Month").parquet(out)
     table = read_flight_table(spark, flight_table_path(out))
     table.createOrReplaceTempView(view)
     return table
 
 
+def register_flights(spark: SparkSession, source: str, fmt: str = "text", view: str = "airtraffic") -> DataFrame:
+    """Flights read in place, without a copy, and registered as SQL view ``view``."""
+    flights = read_table(spark, source, "flights", fmt)
+    flights.createOrReplaceTempView(view)
+    return flights
+
+
 def read_flight_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """Quarantined rows of ``ingest_flights(..., out)``: the 29 columns and ``reason``."""
     schema = StructType(list(schemas.FLIGHTS.fields) + [StructField("reason", StringType(), True)])
+    if not path_exists(spark, flight_quarantine_path(out)):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(flight_quarantine_path(out)).select(
         *schemas.FLIGHT_COLUMNS, "reason"
     )
 
 
 def read_flight_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a flight table written by the ingest or incremental-load jobs, columns in order."""
+    """Read a flight table written by the ingest or incremental-load jobs, columns in order.
+
+    Empty when no row was valid.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], FLIGHTS_WITH_DATE)
     return spark.read.schema(FLIGHTS_WITH_DATE).parquet(path).select(
         *[f.name for f in FLIGHTS_WITH_DATE.fields]
     )

@@ -16,20 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ..session import path_exists
+
 
 def write_epoch(batch: DataFrame, table: str, epoch_id: int) -> None:
     batch.write.parquet(f"{table}/epoch={int(epoch_id)}/attempt={uuid.uuid4().hex}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def latest_per_key(spark: SparkSession, table: str, schema: StructType, keys: list[str]) -> DataFrame:
     """Current value of every key: its row from the highest epoch that emitted it."""
-    if not _exists(spark, table):
+    if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
     full = StructType(
         list(schema.fields)

@@ -70,8 +70,11 @@ def flights_incremental_load(spark: SparkSession, source: str, target: str, chec
     """Append arriving flight records to a table partitioned by flight date, exactly once.
 
     Late rows simply land in their own date's partition; nothing is dropped for lateness.
+    Rows with an invalid date are kept, with a NULL date.  A date's rows of one batch go to
+    one task, or a few where there are many, so a batch writes few files.
     """
     rows = with_flight_date(read_stream(spark, source, "flights", fmt, files_per_batch))
+    rows = rows.repartition("flight_date", F.pmod(F.hash("FlightNum"), F.lit(2)))
     writer = (
         rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
         .partitionBy("flight_date").outputMode("append")
@@ -133,37 +136,38 @@ def read_deduplicated(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(schemas.FLIGHTS).parquet(target)
 
 
-WINDOW_SCHEMA = struct("Origin string, window_start timestamp, window_end timestamp, departures bigint")
+WINDOW_SCHEMA = struct("Origin string, window_start timestamp, window_end timestamp, departures bigint, latest timestamp")
 
 
 def windowed_departures(spark: SparkSession, source: str, target: str, checkpoint: str,
                         fmt: str = "parquet", files_per_batch: int | None = None,
-                        window: str = "1 hour", lateness: str = "1 day") -> StreamingQuery:
-    """Departures per origin per hour of scheduled departure, final once a window closes.
+                        window: str = "1 hour") -> StreamingQuery:
+    """Running departures per origin per hour of scheduled departure.
 
-    Event time is the scheduled departure.  The watermark trails the latest event time by
-    ``lateness``; a window is emitted once the watermark passes its end, and rows for an
-    already closed window are dropped, which keeps the state bounded.
+    No row is dropped, however late: a late one corrects its window's count.  State is one
+    row per airport and hour.  ``read_windowed_departures`` tells which windows are closed.
     """
     rows = read_stream(spark, source, "flights", fmt, files_per_batch)
     dep = scheduled_departure(flight_date(), "CRSDepTime")
     timed = rows.select("Origin", dep.alias("dep_ts")).filter(F.col("dep_ts").isNotNull())
     counts = (
-        timed.withWatermark("dep_ts", lateness)
-        .groupBy(F.window("dep_ts", window).alias("w"), "Origin")
-        .agg(F.count(F.lit(1)).alias("departures"))
+        timed.groupBy(F.window("dep_ts", window).alias("w"), "Origin")
+        .agg(F.count(F.lit(1)).alias("departures"), F.max("dep_ts").alias("latest"))
         .select("Origin", F.col("w.start").alias("window_start"),
-                F.col("w.end").alias("window_end"), "departures")
+                F.col("w.end").alias("window_end"), "departures", "latest")
     )
     writer = (
-        counts.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, epoch: epochs.write_epoch(df, target, epoch))
     )
-    return _run(writer, target)
+    return _run(writer)
 
 
-def read_windowed_departures(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(WINDOW_SCHEMA).parquet(target)
+def read_windowed_departures(spark: SparkSession, target: str, lateness: str = "1 day") -> DataFrame:
+    """Windows that ended ``lateness`` or more before the latest departure seen so far."""
+    windows = epochs.latest_per_key(spark, target, WINDOW_SCHEMA, ["Origin", "window_start", "window_end"])
+    latest = windows.agg((F.max("latest") - F.expr(f"INTERVAL {lateness}")).alias("_closed"))
+    return windows.join(F.broadcast(latest), F.col("window_end") <= F.col("_closed")).drop("latest", "_closed")
 
 
 # ---------------------------------------------------------------------------

@@ -112,14 +112,15 @@ def test_rotation_breaks_and_repeats(spark):
 def test_delay_chain_attribution(spark):
     leg = {"TailNum": "N2"}
     df = flights(spark, [
-        {**leg, "CRSDepTime": 700, "DepTime": 730, "FlightNum": 1, "ArrDelay": 40},
-        {**leg, "CRSDepTime": 900, "DepTime": 930, "FlightNum": 2, "LateAircraftDelay": 25},
-        {**leg, "CRSDepTime": 1100, "DepTime": 1120, "FlightNum": 3, "LateAircraftDelay": 10},
-        {**leg, "CRSDepTime": 1500, "DepTime": 1500, "FlightNum": 4, "LateAircraftDelay": 0},
+        {**leg, "CRSDepTime": 700, "DepTime": 730, "FlightNum": 1, "ArrDelay": 40, "LateAircraftDelay": 7},
+        {**leg, "CRSDepTime": 900, "DepTime": 930, "FlightNum": 2, "ArrDelay": 30, "LateAircraftDelay": 25},
+        {**leg, "CRSDepTime": 1100, "DepTime": 1120, "FlightNum": 3, "ArrDelay": -2, "LateAircraftDelay": 10},
+        {**leg, "CRSDepTime": 1500, "DepTime": 1500, "FlightNum": 4, "ArrDelay": 20, "LateAircraftDelay": 5},
     ])
-    got = ops.delay_propagation_chains(df).collect()
-    assert len(got) == 1
-    assert (got[0]["root_flight"], got[0]["downstream_legs"], got[0]["attributed_minutes"]) == (1, 2, 35)
+    # Leg 1 has no leg before it, and leg 3 before leg 4 arrived early: 7 + 5 minutes stay open.
+    got = {r["attributed"]: r for r in ops.delay_propagation_chains(df).collect()}
+    assert (got[True]["root_flight"], got[True]["downstream_legs"], got[True]["minutes"]) == (1, 2, 35)
+    assert (got[False]["root_flight"], got[False]["downstream_legs"], got[False]["minutes"]) == (None, 2, 12)
 
 
 def test_validation_flags_every_rule(spark):

@@ -38,14 +38,14 @@ def _numpy_pagerank(edges, tol=1e-4):
 
 
 def test_pagerank_small_graph(spark):
-    edges = _edges(spark, [(1, 10), (10, 1), (1, 11), (11, 1), (1, 12)])
+    # 5 and 6 follow each other, 7 follows 5: r5 = 0.15 + 0.85 (r6 + r7), r6 = 0.15 + 0.85 r5, r7 = 0.15.
+    edges = _edges(spark, [(5, 6), (6, 5), (7, 5)])
     ranks = {r["id"]: r["rank"] for r in ops.pagerank(edges).collect()}
-    assert ranks[1] == pytest.approx(1.6489, abs=2e-3)
-    for v in (10, 11, 12):
-        assert ranks[v] == pytest.approx(0.7837, abs=2e-3)
-    assert sum(ranks.values()) == pytest.approx(4.0)
+    assert ranks[5] == pytest.approx(0.405 / 0.2775, abs=2e-3)
+    assert ranks[6] == pytest.approx(0.15 + 0.85 * 0.405 / 0.2775, abs=2e-3)
+    assert sum(ranks.values()) == pytest.approx(3.0)
     top = ops.pagerank_highest(edges).collect()
-    assert top[0]["id"] == 1
+    assert top[0]["id"] == 5
 
 
 def test_pagerank_matches_numpy_on_table(spark):

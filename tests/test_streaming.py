@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from meridian.functions.dates import flight_date, scheduled_departure
 from meridian.operators import graph as graph_ops
 from meridian.sources import place_table
 from meridian.sources.ingest import with_flight_date
@@ -89,10 +90,13 @@ def test_place_changes_equal_batch_merge(spark):
     _same(place_table.read(spark, table), batch)
 
 
-def test_windowed_departures_counts_are_bounded_by_input(spark):
-    flights = load(spark, tables_dir("sf0.001"), "flights")
-    out = _run_twice(spark, flights, jobs.windowed_departures)
-    got = jobs.read_windowed_departures(spark, out)
-    total = got.agg(F.sum("departures")).first()[0] or 0
-    assert 0 < total <= flights.count()
-    assert got.filter(F.col("window_end") <= F.col("window_start")).count() == 0
+def test_windowed_departures_equal_a_batch_count(spark):
+    flights = load(spark, tables_dir("odd"), "flights")
+    timed = flights.select("Origin", scheduled_departure(flight_date(), "CRSDepTime").alias("t")).filter("t IS NOT NULL")
+    last = timed.agg(F.max("t") - F.expr("INTERVAL 1 DAY")).first()[0]
+    batch = timed.groupBy("Origin", F.window("t", "1 hour").alias("w")).count()
+    want = normalise(tuple(r) for r in batch.select("Origin", "w.start", "w.end", "count").filter(F.col("end") <= last).collect())
+    latest_first = flights.orderBy(F.desc("Year"), F.desc("Month"), F.desc("DayofMonth")).coalesce(1).checkpoint()
+    for rows in (flights, latest_first):
+        out = _run_twice(spark, rows, jobs.windowed_departures)
+        assert normalise(tuple(r) for r in jobs.read_windowed_departures(spark, out).collect()) == want
