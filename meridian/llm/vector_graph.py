@@ -77,8 +77,9 @@ def prune(points: np.ndarray, degree: int, rng: np.random.Generator) -> np.ndarr
     lists = np.repeat(np.arange(n)[:, None], degree, axis=1)
     nearest = min(2 * degree, n - 1)
     far = rng.integers(0, n, 8)
-    for start in range(0, n, 512):
-        own = np.arange(start, min(n, start + 512))
+    block = max(1, min(512, 4_000_000 // (nearest + len(far)) ** 2))  # bounds the distances held at once
+    for start in range(0, n, block):
+        own = np.arange(start, min(n, start + block))
         score = points[own] @ points.T
         score[np.arange(len(own)), own] = -2
         near = np.argpartition(-score, nearest - 1, axis=1)[:, :nearest] if nearest else np.empty((len(own), 0), int)
@@ -86,6 +87,8 @@ def prune(points: np.ndarray, degree: int, rng: np.random.Generator) -> np.ndarr
         away = 1 - np.take_along_axis(score, pool, axis=1)
         order = np.argsort(away, axis=1, kind="stable")
         pool, away = np.take_along_axis(pool, order, axis=1), np.take_along_axis(away, order, axis=1)
+        members = points[pool]
+        between = 1 - members @ members.transpose(0, 2, 1)
         left = pool != own[:, None]
         for slot in range(degree):
             some = np.flatnonzero(left.any(axis=1))
@@ -94,8 +97,7 @@ def prune(points: np.ndarray, degree: int, rng: np.random.Generator) -> np.ndarr
             first = left[some].argmax(axis=1)
             chosen = pool[some, first]
             lists[own[some], slot] = chosen
-            between = 1 - np.einsum("ijk,ik->ij", points[pool[some]], points[chosen])
-            left[some] &= (SLACK * between > away[some]) & (pool[some] != chosen[:, None])
+            left[some] &= (SLACK * between[some, first] > away[some]) & (pool[some] != chosen[:, None])
     return lists
 
 
