@@ -23,9 +23,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    kept = near_duplicates.near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near copies, and one row of each that repeats as a whole.
+
+    Documents without an id can't be told apart and stay.
+    """
+    found = stored(near_duplicates.near_duplicates(docs).select("doc_id", "kept"), "copies")
+    rest = docs.join(found.filter("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    repeated = found.filter("kept").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return rest.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -128,7 +128,8 @@ def by_key(find: Callable, most: int) -> Callable:
 def without(docs: DataFrame, spans: DataFrame, cut: Callable, names: tuple[str, str], keep: Callable, with_text: bool) -> DataFrame:
     """Per document: symbols, symbols removed, removed runs, SHA-256 of the rest (and the rest).
 
-    ``keep`` joins the kept symbols of a document into bytes.
+    ``keep`` joins the kept symbols of a document into bytes.  Spans go by doc_id, so where an
+    id has several texts, each loses the places found in any of them.
     """
     lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     schema = f"doc_id bigint, {names[0]} bigint, {names[1]} bigint, n_spans bigint, kept_sha256 string, kept binary"
@@ -141,7 +142,7 @@ def without(docs: DataFrame, spans: DataFrame, cut: Callable, names: tuple[str,
                 runs = 0
                 if batch.column(2)[i].is_valid:
                     own = batch.column(2)[i].values
-                    begin, end = segments(own.field(0).to_numpy(), own.field(1).to_numpy())
+                    begin, end = segments(*(np.minimum(own.field(c).to_numpy(), len(symbols)) for c in (0, 1)))
                     kept[ranges(begin, end - begin)] = False
                     runs = len(begin)
                 rest = keep(symbols, kept)

@@ -10,6 +10,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from meridian.llm import byte_repeats, mixing, near_duplicates, packing, secret_scan, toxicity, word_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -166,3 +167,16 @@ def test_packing_keeps_every_token(docs, empty):
         size = sum(p["length"] for p in own)
         assert size <= 64 and size & (size - 1) == 0  # full, or a power of two
     assert packing.pack_documents(empty, path).count() == 0
+
+
+def test_rows_without_id_and_repeated_ids(spark):
+    body = " ".join(f"w{i}" for i in range(300))
+    rows = [
+        (None, None, "a", ""), (None, "no id", None, ""), (1, body, "a", "x"), (1, body, "a", "x"), (2, f"{body} more", "a", ""),
+        (4, "", None, ""), (4, "other text " * 60, None, ""), (5, None, None, None),
+    ]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert byte_repeats.remove_repeats(docs).count() == word_repeats.remove_known_passages(docs).count() == len(rows)
+    left = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(map(repr, left.collect())) == sorted(map(repr, docs.filter("doc_id > 2 OR doc_id IS NULL").collect() + docs.filter("doc_id = 1").take(1)))
