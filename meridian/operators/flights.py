@@ -261,14 +261,23 @@ def airport_daily_summary(flights: DataFrame) -> DataFrame:
 
 
 def route_summary(flights: DataFrame) -> DataFrame:
-    """Per ordered (Origin, Dest): traffic, carriers, distance range, exact median ArrDelay."""
-    return flights.groupBy("Origin", "Dest").agg(
-        F.count(F.lit(1)).alias("flights"),
-        F.countDistinct("UniqueCarrier").alias("carriers"),
-        F.min("Distance").alias("min_distance"),
-        F.max("Distance").alias("max_distance"),
-        F.percentile("ArrDelay", 0.5).alias("median_arr_delay"),
-        ratio(F.count_if(F.col("Cancelled") == 1), F.count(F.lit(1))).alias("cancel_rate"),
+    """Per ordered (Origin, Dest): traffic, carriers, distance range, exact median ArrDelay.
+
+    Flights are counted per delay first, so the median works on delays with frequencies.
+    """
+    per_delay = flights.groupBy("Origin", "Dest", "UniqueCarrier", "ArrDelay").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("Cancelled") == 1).alias("_cancelled"),
+        F.min("Distance").alias("_min"),
+        F.max("Distance").alias("_max"),
+    )
+    return per_delay.groupBy("Origin", "Dest").agg(
+        F.sum("_n").alias("flights"),
+        F.size(F.collect_set("UniqueCarrier")).cast("bigint").alias("carriers"),
+        F.min("_min").alias("min_distance"),
+        F.max("_max").alias("max_distance"),
+        F.percentile("ArrDelay", 0.5, F.col("_n")).alias("median_arr_delay"),
+        ratio(F.sum("_cancelled"), F.sum("_n")).alias("cancel_rate"),
     )
 
 
@@ -329,14 +338,22 @@ def top_routes_per_carrier(flights: DataFrame, k: int = 5) -> DataFrame:
 
 
 def delay_rollup_cube(flights: DataFrame) -> DataFrame:
-    """Counts and mean ArrDelay for all 8 groupings of carrier, origin and year."""
-    return flights.cube(
-        F.col("UniqueCarrier").alias("carrier"), F.col("Origin").alias("origin"),
-        F.col("Year").alias("year"),
+    """Counts and mean ArrDelay for all 8 groupings of carrier, origin and year.
+
+    The cube copies each of its input rows eight times, so it takes sums, not flights.
+    """
+    sums = flights.groupBy(
+        F.col("UniqueCarrier").alias("carrier"), F.col("Origin").alias("origin"), F.col("Year").alias("year")
     ).agg(
-        F.count(F.lit(1)).alias("flights"),
-        F.count_if(F.col("Cancelled") == 1).alias("cancelled"),
-        F.avg("ArrDelay").alias("avg_arr_delay"),
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("Cancelled") == 1).alias("_cancelled"),
+        F.sum("ArrDelay").alias("_delay"),
+        F.count("ArrDelay").alias("_delays"),
+    )
+    return sums.cube("carrier", "origin", "year").agg(
+        F.sum("_n").alias("flights"),
+        F.sum("_cancelled").alias("cancelled"),
+        ratio(F.sum("_delay"), F.sum("_delays")).alias("avg_arr_delay"),
     )
 
 
@@ -592,11 +609,17 @@ def approx_distance_median(flights: DataFrame, accuracy: int = 10_000) -> DataFr
 
 
 def carrier_route_delay_percentiles(flights: DataFrame) -> DataFrame:
-    """Exact median and 95th percentile of ArrDelay per carrier and ordered route."""
-    agg = flights.groupBy(F.col("UniqueCarrier").alias("carrier"), "Origin", "Dest").agg(
-        F.count(F.lit(1)).alias("flights"),
-        F.count("ArrDelay").alias("delays"),
-        F.percentile("ArrDelay", F.array(F.lit(0.5), F.lit(0.95))).alias("_p"),
+    """Exact median and 95th percentile of ArrDelay per carrier and ordered route.
+
+    Flights are counted per delay first; the percentiles take the counts as frequencies.
+    """
+    per_delay = flights.groupBy(F.col("UniqueCarrier").alias("carrier"), "Origin", "Dest", "ArrDelay").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    agg = per_delay.groupBy("carrier", "Origin", "Dest").agg(
+        F.sum("_n").alias("flights"),
+        F.coalesce(F.sum(F.when(F.col("ArrDelay").isNotNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("delays"),
+        F.percentile("ArrDelay", F.array(F.lit(0.5), F.lit(0.95)), F.col("_n")).alias("_p"),
     )
     return agg.select(
         "carrier", "Origin", "Dest", "flights", "delays",

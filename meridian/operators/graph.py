@@ -104,14 +104,21 @@ def mutual_follows(edges: DataFrame) -> DataFrame:
     )
 
 
-def approx_follower_counts(edges: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct followers per vertex; 0 for the unfollowed."""
-    est = edges.groupBy(F.col("dst").alias("id")).agg(
-        F.approx_count_distinct("src", rsd).alias("followers")
-    )
-    return vertices(edges).join(est, "id", "left").select(
-        "id", F.coalesce(F.col("followers"), F.lit(0)).cast("bigint").alias("followers")
+def approx_follower_counts(follows: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimate of distinct followers per vertex; 0 for the unfollowed.
+
+    ``follows`` may repeat a (src, dst) pair: the sketch ignores repeats, so they needn't be
+    removed first.  A vertex's own follows add a NULL, which the sketch ignores too.
+    """
+    ends = follows.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("dst").alias("id"), F.col("src").alias("follower")),
+                F.struct(F.col("src").alias("id"), F.lit(None).cast("bigint").alias("follower")),
+            )
+        )
     )
+    return ends.groupBy("id").agg(F.approx_count_distinct("follower", rsd).alias("followers"))
 
 
 # ---------------------------------------------------------------------------
@@ -124,6 +131,10 @@ def _persist_round(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: Edges of one source, and two-step paths through one account, that a task should get.
+EDGES_PER_BLOCK, PATHS_PER_BLOCK = 1_000_000, 1_000_000
+
+
 def pagerank(
     edges: DataFrame,
     reset: float = 0.15,
@@ -138,7 +149,8 @@ def pagerank(
     vertices.
 
     The edge table, with each edge's share ``1 / outdeg(src)``, is hash-partitioned by
-    ``src`` once and checkpointed.  A round joins the shares with the ranks, sums them per
+    ``src`` and block once and checkpointed.  A source has a block per ``EDGES_PER_BLOCK``
+    edges, and its rank is sent to each, so no task gets all edges of a huge one.  A round joins the shares with the ranks, sums them per
     destination (partially, before the shuffle) and joins the sums to the previous ranks.
     ``rounds_per_job`` rounds are chained in one plan whose output keeps every round's
     ranks as columns, while observed metrics collect each round's largest move; the
@@ -150,18 +162,24 @@ def pagerank(
     spark = edges.sparkSession
     n_part = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = edges.select("src", "dst").distinct()
-    outdeg = links.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
+    outdeg = links.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")).withColumn(
+        "blocks", F.ceil(F.col("_deg") / EDGES_PER_BLOCK).cast("int")
+    )
     shares = _persist_round(
         links.join(outdeg, "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("share"))
-        .repartition(n_part, "src")
+        .select("src", F.pmod(F.xxhash64("dst"), "blocks").cast("int").alias("block"), "dst",
+                (F.lit(1.0) / F.col("_deg")).alias("share"))
+        .repartition(n_part, "src", "block")
     )
     damping = 1.0 - reset
     per_job = max(1, rounds_per_job)
 
     def one_round(state: DataFrame, prev: str, new: str) -> DataFrame:
         contrib = (
-            shares.join(state.select(F.col("id").alias("src"), F.col(prev).alias("_r")), "src")
+            shares.join(state.select(
+                F.col("id").alias("src"), F.col(prev).alias("_r"),
+                F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+            ), ["src", "block"])
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("_r") * F.col("share")).alias("_in"))
         )
@@ -169,9 +187,8 @@ def pagerank(
         return state.join(contrib, "id", "left").withColumn(new, rank).drop("_in")
 
     folder = work_dir(spark, "pagerank")
-    state = _persist_round(vertices(links).repartition(n_part, "id")).select(
-        "id", F.lit(1.0).alias("r0")
-    )
+    ids = vertices(links).join(outdeg.select(F.col("src").alias("id"), "blocks"), "id", "left")
+    state = _persist_round(ids.select("id", F.coalesce("blocks", F.lit(1)).alias("blocks"))).withColumn("r0", F.lit(1.0))
     spent = None
     done = 0
     while True:
@@ -182,7 +199,7 @@ def pagerank(
         watch = Observation(f"pagerank_rounds_{done + per_job}")
         moves = [F.max(F.abs(F.col(cols[i]) - F.col(cols[i - 1]))).alias(f"m{i}") for i in range(1, per_job + 1)]
         path = f"{folder}/rounds={done + per_job}"
-        step.observe(watch, *moves).select("id", *cols[1:]).write.parquet(path)
+        step.observe(watch, *moves).select("id", "blocks", *cols[1:]).write.parquet(path)
         metrics = watch.get
         if spent is not None:
             remove_own_folder(spark, spent)
@@ -197,7 +214,7 @@ def pagerank(
             ranks = written.select("id", F.col(cols[first]).alias("rank"))
             break
         done += per_job
-        state = written.select("id", F.col(cols[-1]).alias("r0"))
+        state = written.select("id", "blocks", F.col(cols[-1]).alias("r0"))
     total = ranks.agg(F.sum("rank").alias("t"), F.count(F.lit(1)).alias("n")).first()
     if not total["n"]:
         return ranks
@@ -315,20 +332,30 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 def follow_suggestions(edges: DataFrame, k: int = 5) -> DataFrame:
     """Up to ``k`` accounts per user, ranked by how many of the user's follows follow them.
 
-    Two-step paths ``u -> w -> v`` come from one equi-join on ``w``; pairs the user
+    Two-step paths ``u -> w -> v`` come from one equi-join on ``w`` and a block: the
+    followers of an account with very many paths are split into blocks of about
+    ``PATHS_PER_BLOCK`` paths, and its follows are sent to each block.  Pairs the user
     already follows, and paths through or back to the user, are removed before counting.
     Each (u, v) count is the number of distinct middle accounts because edges are
     distinct.  The ``rank <= k`` filter lets Spark trim candidates per partition before
     the window's shuffle.
     """
     links = edges.select("src", "dst").distinct()
-    first = links.select(F.col("src").alias("u"), F.col("dst").alias("w")).filter(
-        F.col("u") != F.col("w")
+    others = links.filter(F.col("src") != F.col("dst"))
+    ends = others.select(F.inline(F.array(
+        F.struct(F.col("dst").alias("w"), F.lit(1).alias("into"), F.lit(0).alias("out")),
+        F.struct(F.col("src").alias("w"), F.lit(0).alias("into"), F.lit(1).alias("out")),
+    )))
+    middles = ends.groupBy("w").agg((F.sum("into") * F.sum("out")).alias("_paths")).filter("_paths > 0").select(
+        "w", F.ceil(F.col("_paths") / PATHS_PER_BLOCK).alias("_blocks")
+    )
+    first = others.select(F.col("src").alias("u"), F.col("dst").alias("w")).join(middles, "w").select(
+        "u", "w", F.pmod(F.xxhash64("u"), "_blocks").alias("_block")
     )
-    second = links.select(F.col("src").alias("w"), F.col("dst").alias("v")).filter(
-        F.col("w") != F.col("v")
+    second = others.select(F.col("src").alias("w"), F.col("dst").alias("v")).join(middles, "w").select(
+        "w", "v", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)).alias("_block")
     )
-    paths = first.join(second, "w").filter(F.col("u") != F.col("v"))
+    paths = first.join(second, ["w", "_block"]).filter(F.col("u") != F.col("v"))
     follows = links.select(F.col("src").alias("u"), F.col("dst").alias("v"))
     counts = (
         paths.groupBy("u", "v")

@@ -106,13 +106,14 @@ def country_place_summary(places: DataFrame, country_codes: DataFrame) -> DataFr
 def duplicate_listings(places: DataFrame) -> DataFrame:
     """Groups of two or more places with the same name and coordinates, with their ids.
 
-    The id list of a group holds one id per listing; groups with a single row are
-    dropped by the count before any list is returned.
+    Groups are counted first, so ids are listed for repeated listings only.
     """
+    listing = F.struct("name", "lat", "lon").alias("_listing")
+    repeated = places.groupBy(listing).agg(F.count(F.lit(1)).alias("listings")).filter(F.col("listings") >= 2)
     return (
-        places.groupBy("name", "lat", "lon")
-        .agg(F.count(F.lit(1)).alias("listings"), F.array_sort(F.collect_list("id")).alias("ids"))
-        .filter(F.col("listings") >= 2)
+        places.select(listing.alias("_own"), "id").join(repeated, F.col("_own").eqNullSafe(F.col("_listing")))
+        .groupBy("_own", "listings").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+        .select("_own.*", "listings", "ids")
     )
 
 

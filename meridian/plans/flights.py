@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import flights as ops
+from ..operators import late_arrivals
 from ..sources.readers import load
 
 
@@ -399,6 +400,11 @@ def approx_distance_median(spark: SparkSession, tables: str) -> DataFrame:
     return ops.approx_distance_median(_flights(spark, tables))
 
 
+def late_arrival_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Chance of arriving late for flights from 2008 on, learnt from earlier ones."""
+    return late_arrivals.predict_late_arrivals(_flights(spark, tables))
+
+
 def carrier_route_delay_percentiles(spark: SparkSession, tables: str) -> DataFrame:
     return ops.carrier_route_delay_percentiles(_flights(spark, tables))
 

@@ -65,7 +65,7 @@ def follower_reach_two_hops(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_follower_counts(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.approx_follower_counts(_edges(spark, tables))
+    return ops.approx_follower_counts(ops.parse_follow_lines(load(spark, tables, "social_dump")))
 
 
 _LINE = r"'^\s*([0-9]+)[ \t]*\|[ \t]*([0-9]+)\s*$'"

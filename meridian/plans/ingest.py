@@ -26,6 +26,15 @@ SELECT *, make_date(Year, Month, DayofMonth) AS flight_date FROM flights
 """
 
 
+def flights_register(spark: SparkSession, tables: str) -> DataFrame:
+    """All flights as SQL over the registered view sees them, without a written copy."""
+    ingest.register_flights(spark, table_path(tables, "flights"), "parquet")
+    return spark.sql("SELECT * FROM airtraffic")
+
+
+REGISTERED_FLIGHTS_SQL = "SELECT * FROM flights"
+
+
 def flight_dimensions_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return ingest.ingest_dimensions(
         spark, table_path(tables, "carriers"), table_path(tables, "airports"), "parquet"
@@ -40,10 +49,7 @@ SELECT 'airports', iata, airport FROM airports
 
 
 def places_ingest(spark: SparkSession, tables: str) -> DataFrame:
-    out = work_dir(spark, "places_ingest")
-    return ingest.ingest_places(
-        spark, table_path(tables, "places"), f"{out}/places", f"{out}/quarantine", "parquet"
-    )
+    return ingest.ingest_places(spark, table_path(tables, "places"), work_dir(spark, "places_ingest"), "parquet")
 
 
 PLACES_INGEST_SQL = "SELECT * FROM places"

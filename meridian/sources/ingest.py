@@ -111,28 +111,36 @@ def ingest_dimensions(
     )
 
 
-def ingest_places(
-    spark: SparkSession, source: str, target: str, quarantine: str, fmt: str = "text"
-) -> DataFrame:
-    """Load the gazetteer; quarantine rows with a NULL id or an id seen earlier; write.
+def ingest_places(spark: SparkSession, source: str, out: str, fmt: str = "text") -> DataFrame:
+    """Load the gazetteer; quarantine rows with a NULL id or an id seen earlier.
 
     "Earlier" is the input order: the scan numbers rows in file order, and for each id
-    the first row is kept.  The first position per id is a map-side aggregate joined back,
-    so an id repeated on very many rows is never gathered into one ordered group.  Codes
+    the first row is kept.  Only ids that occur again are joined back, and a NULL id is
+    joined on its row number, so neither meets in one task.  Each row is written once, to
+    ``place_table_path(out)`` or with a ``reason`` to ``place_quarantine_path(out)``.  Codes
     stay strings with their leading zeros.
     """
-    rows = read_table(spark, source, "places", fmt).withColumn(
-        "_seq", F.monotonically_increasing_id()
-    )
-    firsts = rows.filter(F.col("id").isNotNull()).groupBy("id").agg(F.min("_seq").alias("_first"))
-    ranked = rows.join(firsts, "id", "left")
-    reason = F.when(F.col("id").isNull(), F.lit("null_id")).when(
-        F.col("_seq") != F.col("_first"), F.lit("repeated_id")
-    )
-    ranked = ranked.withColumn("reason", reason)
-    ranked.filter(F.col("reason").isNotNull()).select(*schemas.PLACE_COLUMNS, "reason").write.parquet(quarantine)
-    ranked.filter(F.col("reason").isNull()).select(*schemas.PLACE_COLUMNS).write.parquet(target)
-    return spark.read.schema(schemas.PLACES).parquet(target)
+    rows = read_table(spark, source, "places", fmt).withColumn("_seq", F.monotonically_increasing_id())
+    seen = rows.filter(F.col("id").isNotNull()).groupBy(F.col("id").cast("bigint").alias("_id"))
+    repeated = seen.agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    key = F.coalesce(F.col("id").cast("bigint"), F.xxhash64("_seq"))
+    reason = F.when(F.col("id").isNull(), F.lit("null_id")).when(F.col("_seq") != F.col("_first"), F.lit("repeated_id"))
+    judged = rows.join(repeated, key == F.col("_id"), "left").withColumn("reason", reason)
+    part = F.when(F.col("reason").isNull(), F.lit("table")).otherwise(F.lit("quarantine"))
+    judged.select(*schemas.PLACE_COLUMNS, "reason", part.alias("_part")).write.partitionBy("_part").parquet(out)
+    if not path_exists(spark, place_table_path(out)):
+        return spark.createDataFrame([], schemas.PLACES)
+    return spark.read.schema(schemas.PLACES).parquet(place_table_path(out))
+
+
+def place_table_path(out: str) -> str:
+    """The places written by ``ingest_places(..., out)``."""
+    return f"{out}/_part=table"
+
+
+def place_quarantine_path(out: str) -> str:
+    """The rows that ``ingest_places(..., out)`` kept out, if there were any."""
+    return f"{out}/_part=quarantine"
 
 
 def ingest_players(spark: SparkSession, source: str, target: str, fmt: str = "text") -> DataFrame:

@@ -147,3 +147,25 @@ def test_connected_groups_long_chain_settles_in_few_rounds(spark, order, monkeyp
     got = {r["id"]: r["component_id"] for r in ops.connected_components(links).collect()}
     assert set(got.values()) == {1} and len(got) == 600
     assert len(rounds) <= 15
+
+
+def test_blocks_of_a_dominant_account_change_nothing(spark, monkeypatch):
+    # Account 1 follows everyone and everyone follows it.
+    pairs = [(1, i) for i in range(2, 60)] + [(i, 1) for i in range(2, 60)] + [(i, i + 1) for i in range(2, 59)]
+    edges = _edges(spark, pairs)
+
+    def results():
+        ranks = {r["id"]: round(r["rank"], 9) for r in ops.pagerank(edges).collect()}
+        return ranks, sorted(map(tuple, ops.follow_suggestions(edges, 3).collect()))
+
+    whole = results()
+    monkeypatch.setattr(ops, "EDGES_PER_BLOCK", 7)
+    monkeypatch.setattr(ops, "PATHS_PER_BLOCK", 100)
+    assert results() == whole
+    want = _numpy_pagerank(pairs)
+    assert max(abs(whole[0][k] - want[k]) for k in want) < 1e-8
+
+
+def test_approx_follower_counts_ignore_repeats(spark):
+    follows = _edges(spark, [(1, 2), (1, 2), (3, 2), (2, 2), (3, 1)])
+    assert {r["id"]: r["followers"] for r in ops.approx_follower_counts(follows).collect()} == {1: 1, 2: 3, 3: 0}

@@ -10,6 +10,7 @@ from meridian.plans import ingest as plans
 from .conftest import assert_same_rows, duck, tables_dir
 
 CASES = [
+    (plans.flights_register, plans.REGISTERED_FLIGHTS_SQL),
     (plans.flights_ingest, plans.FLIGHTS_INGEST_SQL),
     (plans.flight_dimensions_ingest, plans.DIMENSIONS_SQL),
     (plans.places_ingest, plans.PLACES_INGEST_SQL),

@@ -92,8 +92,8 @@ def test_places_ingest_quarantines_repeated_ids(spark):
     with open(f"{src}/places.txt", "w") as fh:
         fh.write("\n".join(lines) + "\n")
     out = tempfile.mkdtemp(prefix="meridian-ingest-")
-    rows = ingest.ingest_places(spark, src, f"{out}/t", f"{out}/q", "text").collect()
+    rows = ingest.ingest_places(spark, src, f"{out}/places", "text").collect()
     assert len(rows) == 1
     assert rows[0]["name"] == 'A "quoted" Inn' and rows[0]["admin1"] == "06"
-    reasons = sorted(r["reason"] for r in spark.read.parquet(f"{out}/q").collect())
+    reasons = sorted(r["reason"] for r in spark.read.parquet(ingest.place_quarantine_path(f"{out}/places")).collect())
     assert reasons == ["null_id", "repeated_id"]
