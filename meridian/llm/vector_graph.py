@@ -12,6 +12,7 @@ search and repeats the work with more overlap while recall is too low.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,10 @@ from .topk import finite
 #: Vectors a cell is home to on average, most cells and most vectors to place centroids by.
 CELL, CELLS, SAMPLE = 1500, 16_384, 50_000
 DEGREE, BEAM, SLACK = 24, 16, 1.2
-AUDITED, RECALL = 200, 0.97
+#: Different vectors in range, links with copies counted (both -1 away from home), smallest linked id.
+FOUND = "vec_id bigint, n_near bigint, n_links bigint, least_id bigint"
+#: Vectors audited of those with and of those without links, and the least share of links to find.
+AUDITED, RECALL = 500, 0.97
 
 
 def unit(vectors) -> np.ndarray:
@@ -154,14 +158,15 @@ def _search(least: float) -> Callable:
             at = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
             lists.append(at[ids[at] == near])
         medoid = int((points @ points.mean(axis=0)).argmax())
-        group, links = np.arange(len(ids)), np.full(len(ids), -1)
+        group, count, links = np.arange(len(ids)), np.full(len(ids), -1), np.full(len(ids), -1)
         for i in np.flatnonzero(cell["home"].to_numpy()):
             near = in_range(points[i], i, medoid, points, lists, least)
-            links[i] = copies[near[near != i]].sum() + copies[i] - 1
+            others = near[near != i]
+            count[i], links[i] = len(others), copies[others].sum() + copies[i] - 1
             own = np.append(group[near], group[i])
             if (own != own[0]).any():
                 group[np.isin(group, own)] = own.min()
-        return pd.DataFrame({"vec_id": ids, "n_links": links, "least_id": ids[group]})
+        return pd.DataFrame({"vec_id": ids, "n_near": count, "n_links": links, "least_id": ids[group]})
 
     return search
 
@@ -172,30 +177,44 @@ def _links(reps: DataFrame, centroids: dict[int, np.ndarray], overlap: int, degr
     lists = dealt.groupBy("label", "cell").applyInPandas(_build(degree, least), "vec_id bigint, near array<bigint>")
     united = lists.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
     ready = dealt.join(united, "vec_id").select("label", "cell", "vec_id", "embedding", "copies", "home", "near")
-    return ready.groupBy("label", "cell").applyInPandas(_search(least), "vec_id bigint, n_links bigint, least_id bigint").checkpoint()
+    return ready.groupBy("label", "cell").applyInPandas(_search(least), FOUND).checkpoint()
 
 
 def audit(reps: DataFrame, links: DataFrame, least: float) -> float:
-    """Share of the links of ``AUDITED`` linked vectors that the search found (1.0: all)."""
-    counted = links.filter("n_links > 0").orderBy(F.xxhash64("vec_id")).limit(AUDITED // 2)
-    others = links.filter("n_links = 0").orderBy(F.xxhash64("vec_id")).limit(AUDITED // 2)
-    sample = reps.join(F.broadcast(counted.union(others)), "vec_id").toPandas()
-    if sample.empty:
+    """Estimated share of the links between different vectors that the search found (1.0: all).
+
+    Vectors with and without found links are drawn apart and weighted by how many they stand
+    for.  The share is taken over all links and as the mean of each vector's own share, so that
+    a large group can't hide the losses of small ones; the lower counts.
+    """
+    linked = F.col("n_near") > 0
+    sizes = links.groupBy(linked.alias("linked")).count().collect()
+    if not sizes:
         return 1.0
+    drawn = [
+        links.filter(linked == r["linked"]).orderBy(F.xxhash64("vec_id")).limit(AUDITED).withColumn("weight", F.lit(max(1.0, r["count"] / AUDITED)))
+        for r in sizes
+    ]
+    sample = reps.join(F.broadcast(reduce(DataFrame.union, drawn)), "vec_id").toPandas()
     points, labels, ids = unit(sample["embedding"]), sample["label"].to_numpy(), sample["vec_id"].to_numpy()
 
     def count(batches):
         total = np.zeros(len(ids), np.int64)
         for batch in batches:
-            part = batch.to_pandas()
-            if len(part):
+            for start in range(0, len(batch), 2000):
+                part = batch.slice(start, 2000).to_pandas()
                 same = part["label"].to_numpy()[None, :] == labels[:, None]
-                total += ((points @ unit(part["embedding"]).T >= least) & same) @ part["copies"].to_numpy()
+                total += ((points @ unit(part["embedding"]).T >= least) & same).sum(axis=1)
         yield pa.record_batch([pa.array(ids), pa.array(total)], ["vec_id", "n"])
 
-    exact = reps.select("label", "embedding", "copies").mapInArrow(count, "vec_id bigint, n bigint").groupBy("vec_id").agg(F.sum("n").alias("n"))
+    exact = reps.select("label", "embedding").mapInArrow(count, "vec_id bigint, n bigint").groupBy("vec_id").agg(F.sum("n").alias("n"))
     true = exact.toPandas().set_index("vec_id")["n"].reindex(ids).to_numpy() - 1
-    return float(sample["n_links"].sum() / true.sum()) if true.sum() else 1.0
+    some = true > 0
+    if not some.any():
+        return 1.0
+    true, weight = true[some], sample["weight"].to_numpy()[some]
+    found = np.minimum(sample["n_near"].to_numpy()[some], true)
+    return float(min((weight * found).sum() / (weight * true).sum(), np.average(found / true, weights=weight)))
 
 
 def link_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 3) -> DataFrame:
@@ -213,7 +232,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 3) -> D
     degree = DEGREE
     while True:
         found = _links(reps, centroids, overlap, degree, least)
-        links = found.filter("n_links >= 0").select("vec_id", "n_links")
+        links = found.filter("n_near >= 0").select("vec_id", "n_near", "n_links")
         if audit(reps, links, least) >= RECALL:
             break
         overlap, degree = overlap * 2, degree * 2  # in the end every vector lists every other

@@ -34,6 +34,19 @@ def test_links_match_exact_search(spark):
     assert vector_graph.link_vectors(vectors.limit(0)).count() == 0
 
 
+def test_audit_sees_missed_pairs_and_ignores_copies(spark):
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(1000, 32))
+    points[1:100:2] = points[:100:2] + rng.normal(size=(50, 32)) * 0.01
+    reps = spark.createDataFrame(
+        [(0, [float(x) for x in p], i, 5000 if i == 999 else 1) for i, p in enumerate(points)],
+        "label int, embedding array<double>, vec_id long, copies long",
+    )
+    found = [(i, int(i < 80), 4999 if i == 999 else int(i < 80)) for i in range(1000)]  # ten of fifty pairs missed
+    links = spark.createDataFrame(found, "vec_id long, n_near long, n_links long")
+    assert abs(vector_graph.audit(reps, links, 0.93) - 0.8) < 0.08
+
+
 def test_top_k_matches_exact_search(spark, monkeypatch):
     rows, vectors = _vectors(spark)
     monkeypatch.setattr(topk, "CANDIDATES", 100)
