@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from .arrays import Rolling, pieces, ranges, utf8, words
 
 LENGTH, END = 2048, 1
-#: Distinct words a task remembers the ids of.
+#: Distinct words a task remembers the ids of, unless one piece of text has more.
 REMEMBERED = 1_000_000
 PIECE = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -46,8 +46,6 @@ class WordTokenizer:
         self._ids = np.empty(0, np.uint32)
 
     def _learn(self, texts: list[str], hashes: np.ndarray) -> None:
-        if len(self._hashes) + len(texts) > REMEMBERED:
-            self._forget()
         ids, lengths = [self._ids], []
         for i in range(0, len(texts), 20_000):
             some = texts[i : i + 20_000]
@@ -68,28 +66,25 @@ class WordTokenizer:
         for _, part, own in pieces(data, offsets):
             begin, end, first = words(part, own)
             hashes = Rolling(part).spans(begin, end)
-            at = self._find(hashes)
-            new = np.flatnonzero(at < 0)
+            new = self._unknown(hashes)
+            if len(new) and len(self._hashes) + len(new) > REMEMBERED:
+                self._forget()  # then all words of this piece are new, and stay until the next
+                new = self._unknown(hashes)
             if len(new):
-                new = new[np.argsort(hashes[new], kind="stable")]
-                new = new[np.append(True, hashes[new[1:]] != hashes[new[:-1]])]
                 raw = part.tobytes()
-                count = len(self._hashes)
-                texts = [raw[a:b].decode() for a, b in zip(begin[new].tolist(), end[new].tolist(), strict=True)]
-                self._learn(texts, hashes[new])
-                if len(self._hashes) < count + len(new):  # it forgot words that this piece needs
-                    known = self._find(hashes) >= 0
-                    rest = np.flatnonzero(~known)
-                    rest = rest[np.argsort(hashes[rest], kind="stable")]
-                    rest = rest[np.append(True, hashes[rest[1:]] != hashes[rest[:-1]])] if len(rest) else rest
-                    self._learn([raw[a:b].decode() for a, b in zip(begin[rest], end[rest], strict=True)], hashes[rest])
-                at = self._find(hashes)
+                self._learn([raw[a:b].decode() for a, b in zip(begin[new].tolist(), end[new].tolist(), strict=True)], hashes[new])
+            at = self._find(hashes)
             lengths = self._lengths[at]
             ids = self._ids[ranges(self._starts[at], lengths)]
             cuts = np.append(0, np.cumsum(lengths))[first]
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 yield ids[a:b]
 
+    def _unknown(self, hashes: np.ndarray) -> np.ndarray:
+        """One place of each distinct hash that isn't remembered."""
+        new = np.flatnonzero(self._find(hashes) < 0)
+        return new[np.unique(hashes[new], return_index=True)[1]]
+
     def _find(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self._hashes):
             return np.full(len(hashes), -1)

@@ -169,6 +169,17 @@ def test_packing_keeps_every_token(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_tokenizer_with_more_words_than_it_remembers(monkeypatch):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "REMEMBERED", 4)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, coder = Tokenizer.from_file(path), packing.WordTokenizer(path)
+    for text in ("one two three", "two three four five six seven", "eight nine ten eleven", "unbroken", "", "one two one"):
+        assert [ids.tolist() for ids in coder.encode(pa.array([text]))] == [plain.encode(text, add_special_tokens=False).ids]
+
+
 def test_rows_without_id_and_repeated_ids(spark):
     body = " ".join(f"w{i}" for i in range(300))
     rows = [
