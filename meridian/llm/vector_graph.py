@@ -5,7 +5,8 @@ that cells overlap.  In every cell each vector gets a short list of neighbours:
 first, skipping those that an earlier neighbour already leads to (robust pruning).  The lists
 a vector has from different cells are united.  A search then walks greedily from the cell's
 medoid to the vector's surroundings and from there spreads over every neighbour in range.
-All reported links are verified in double precision.  An audit compares a sample with exact
+Cells too crowded for one task are compared
+exactly instead, in pairs of blocks.  All reported links are verified in double precision.  An audit compares a sample with exact
 search and repeats the work with more overlap while recall is too low.
 """
 
@@ -27,7 +28,9 @@ from .topk import finite
 #: Vectors a cell is home to on average, most cells and most vectors to place centroids by.
 CELL, CELLS, SAMPLE = 1500, 16_384, 50_000
 DEGREE, BEAM, SLACK = 24, 16, 1.2
-#: Different vectors in range, links with copies counted (both -1 away from home), smallest linked id.
+#: Members of a cell that one task searches; a cell with more is crowded.
+CROWDED = 8192
+#: Other vectors in range, the same with their copies (both -1 away from home), smallest linked id.
 FOUND = "vec_id bigint, n_near bigint, n_links bigint, least_id bigint"
 #: Vectors audited of those with and of those without links, and the least share of links to find.
 AUDITED, RECALL = 500, 0.97
@@ -162,7 +165,7 @@ def _search(least: float) -> Callable:
         for i in np.flatnonzero(cell["home"].to_numpy()):
             near = in_range(points[i], i, medoid, points, lists, least)
             others = near[near != i]
-            count[i], links[i] = len(others), copies[others].sum() + copies[i] - 1
+            count[i], links[i] = len(others), copies[others].sum()
             own = np.append(group[near], group[i])
             if (own != own[0]).any():
                 group[np.isin(group, own)] = own.min()
@@ -174,10 +177,48 @@ def _search(least: float) -> Callable:
 def _links(reps: DataFrame, centroids: dict[int, np.ndarray], overlap: int, degree: int, least: float) -> DataFrame:
     cells = F.pandas_udf(_assign(centroids, overlap), "array<int>")("label", "embedding")
     dealt = reps.select("*", F.posexplode(cells).alias("_place", "cell")).withColumn("home", F.col("_place") == 0).checkpoint()
-    lists = dealt.groupBy("label", "cell").applyInPandas(_build(degree, least), "vec_id bigint, near array<bigint>")
+    sizes = dealt.groupBy("label", "cell").count().filter(F.col("count") > CROWDED)
+    crowd = sizes.select("label", "cell", F.ceil(F.col("count") / CROWDED).alias("blocks")).checkpoint()
+    some = not crowd.isEmpty()
+    few = dealt.join(F.broadcast(crowd), ["label", "cell"], "left_anti") if some else dealt
+    lists = few.groupBy("label", "cell").applyInPandas(_build(degree, least), "vec_id bigint, near array<bigint>")
     united = lists.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    ready = dealt.join(united, "vec_id").select("label", "cell", "vec_id", "embedding", "copies", "home", "near")
-    return ready.groupBy("label", "cell").applyInPandas(_search(least), FOUND).checkpoint()
+    ready = few.join(united, "vec_id").select("label", "cell", "vec_id", "embedding", "copies", "home", "near")
+    found = ready.groupBy("label", "cell").applyInPandas(_search(least), FOUND)
+    return (found.union(_crowded_links(dealt, crowd, least)) if some else found).checkpoint()
+
+
+def _crowded_links(dealt: DataFrame, crowd: DataFrame, least: float) -> DataFrame:
+    """Links within crowded cells, where every pair of blocks of vectors is compared exactly."""
+    members = dealt.join(F.broadcast(crowd), ["label", "cell"]).withColumn("own", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    columns = ["label", "cell", "vec_id", "embedding", "copies"]
+    asking = members.filter("home").select(*columns, F.lit(True).alias("asks"), F.col("own").alias("a"), F.col("other").alias("b"))
+    asked = members.select(*columns, F.lit(False).alias("asks"), F.col("other").alias("a"), F.col("own").alias("b"))
+    return asking.union(asked).groupBy("label", "cell", "a", "b").applyInPandas(_match(least), FOUND)
+
+
+def _match(least: float) -> Callable:
+    """Links from one block's own vectors to another block, and the smallest id each is linked with there."""
+    def match(pair: pd.DataFrame) -> pd.DataFrame:
+        asks = pair["asks"].to_numpy()
+        ids, at = np.unique(pair["vec_id"].to_numpy(), return_inverse=True)
+        own, held = at[asks], at[~asks]
+        group, count, links = np.arange(len(ids)), np.full(len(ids), -1), np.full(len(ids), -1)
+        if len(own) and len(held):
+            points, copies = unit(pair["embedding"]), pair["copies"].to_numpy()[~asks]
+            queries, members = points[asks], points[~asks]
+            for start in range(0, len(own), 512):
+                near = queries[start : start + 512] @ members.T >= least
+                for i, row in zip(own[start : start + 512], near, strict=True):
+                    row &= held != i
+                    count[i], links[i] = row.sum(), copies[row].sum()
+                    linked = np.append(group[held[row]], group[i])
+                    if (linked != linked[0]).any():
+                        group[np.isin(group, linked)] = linked.min()
+        return pd.DataFrame({"vec_id": ids, "n_near": count, "n_links": links, "least_id": ids[group]})
+
+    return match
 
 
 def audit(reps: DataFrame, links: DataFrame, least: float) -> float:
@@ -232,14 +273,15 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 3) -> D
     degree = DEGREE
     while True:
         found = _links(reps, centroids, overlap, degree, least)
-        links = found.filter("n_near >= 0").select("vec_id", "n_near", "n_links")
+        links = found.filter("n_near >= 0").groupBy("vec_id").agg(F.sum("n_near").alias("n_near"), F.sum("n_links").alias("n_links"))
         if audit(reps, links, least) >= RECALL:
             break
         overlap, degree = overlap * 2, degree * 2  # in the end every vector lists every other
     pairs = found.filter("vec_id != least_id").select(F.col("vec_id").alias("src"), F.col("least_id").alias("dst"))
     groups = connected_components(pairs).withColumnRenamed("id", "vec_id")
     known = reps.join(links, "vec_id").join(groups, "vec_id", "left")
-    known = known.select("label", "embedding", "n_links", F.coalesce("component_id", "vec_id").alias("component_id"))
+    n_links = (F.col("n_links") + F.col("copies") - 1).alias("n_links")
+    known = known.select("label", "embedding", n_links, F.coalesce("component_id", "vec_id").alias("component_id"))
     out = vectors.select("vec_id", "embedding", "label").join(known, ["label", "embedding"], "left")
     component = F.coalesce("component_id", "vec_id")
     return out.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))

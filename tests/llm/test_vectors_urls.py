@@ -34,6 +34,18 @@ def test_links_match_exact_search(spark):
     assert vector_graph.link_vectors(vectors.limit(0)).count() == 0
 
 
+def test_crowded_cells_are_compared_in_blocks(spark, monkeypatch):
+    def fail(_):
+        raise AssertionError("a crowded cell reached one task")
+
+    rows, vectors = _vectors(spark)
+    want = {r["vec_id"]: tuple(r) for r in vector_graph.link_vectors(vectors).collect()}
+    monkeypatch.setattr(vector_graph, "CELL", 200)
+    monkeypatch.setattr(vector_graph, "CROWDED", 30, raising=False)
+    monkeypatch.setattr(vector_graph, "_build", lambda *_: fail)
+    assert {r["vec_id"]: tuple(r) for r in vector_graph.link_vectors(vectors).collect()} == want
+
+
 def test_audit_sees_missed_pairs_and_ignores_copies(spark):
     rng = np.random.default_rng(5)
     points = rng.normal(size=(1000, 32))
