@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import Rolling, ranges, utf8
-from .repeats import SPAN, STRETCH, by_key, compared, stretches, unlike_texts, without
+from .repeats import STRETCH, compared, stretches, unlike_spans, without
 from .storage import stored
 
 WIDTH, GRAM = 200, 32
@@ -117,8 +117,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     rows = stored(rows, "byte-stretches")
     whole = rows.filter("whole").select("doc_id", "start", (F.col("start") + F.col("n") + WIDTH - 1).alias("end"))
     unlike = rows.filter("open").withColumn("size", F.col("n") + WIDTH - 1)
-    texts = unlike_texts(unlike, docs, _bytes, "symbols").repartition("key").sortWithinPartitions("key")
-    return whole.union(texts.mapInArrow(by_key(repeated_windows, 1 << 20), SPAN))
+    return whole.union(unlike_spans(unlike, docs, _bytes, np.uint8, WIDTH, repeated_windows, 1 << 20, F.lit(True)))
 
 
 def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:

@@ -4,7 +4,8 @@ A window is a fixed number of symbols (bytes or words) of one document.  Every w
 key: the smallest hash among certain spots inside it, so equal windows have equal keys.
 Consecutive windows of one key form a stretch.  Stretches, not windows, are compared first:
 where two are equal, so are all their windows.  Only stretches that share a key but differ
-are looked at window by window.  Text that repeats nowhere costs one short row a stretch.
+are looked at window by window: in one task a key, or, where a key is crowded, as one row a
+window that is grouped by its own hash.  Text that repeats nowhere costs one short row a stretch.
 """
 
 from __future__ import annotations
@@ -14,13 +15,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .arrays import Rolling, pieces, ranges, segments, utf8
+from .storage import stored
 
 STRETCH = "key bigint, same bigint, doc_id bigint, start bigint, n bigint, inner boolean"
 SPAN = "doc_id bigint, start bigint, end bigint"
+#: Bytes of different stretches that one task compares for a key; a key with more is crowded.
+CROWDED = 1 << 22
 #: Gives a piece's symbols, the key of each window, each document's first symbol and, where
 #: repeats inside a document count, the hash at each spot.
 Keys = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]]
@@ -125,6 +129,46 @@ def by_key(find: Callable, most: int) -> Callable:
     return run
 
 
+def unlike_spans(rows: DataFrame, docs: DataFrame, cut: Callable, kind: type, width: int, find: Callable, most: int, gone: Column) -> DataFrame:
+    """Spans of the windows that different stretches of one key share.
+
+    ``rows`` has key, doc_id, start and size of the stretches, ``kind`` is the type of a symbol.
+    ``find`` compares the stretches of whole keys (see ``by_key``).  For crowded keys, ``gone``
+    tells by doc_id and ``least``, the smallest doc_id with an equal window, which windows count.
+    """
+    sizes = rows.groupBy("key").agg((F.sum("size") * np.dtype(kind).itemsize).alias("bytes"))
+    crowd = stored(sizes.filter(F.col("bytes") > CROWDED).select("key"), "crowded-keys")
+    some = not crowd.isEmpty()
+    few = rows.join(F.broadcast(crowd), "key", "left_anti") if some else rows
+    texts = unlike_texts(few, docs, cut, "symbols").repartition("key").sortWithinPartitions("key")
+    spans = texts.mapInArrow(by_key(find, most), SPAN)
+    if not some:
+        return spans
+    many = stored(unlike_texts(rows.join(F.broadcast(crowd), "key", "left_semi"), docs, cut, "symbols"), "crowded-texts")
+    each = many.mapInArrow(_windows(kind, width), "key bigint, window bigint, doc_id bigint, start bigint")
+    seen = each.groupBy("key", "window").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("least")).filter("n > 1")
+    return spans.union(each.join(seen, ["key", "window"]).filter(gone).select("doc_id", "start", (F.col("start") + width).alias("end")))
+
+
+def _windows(kind: type, width: int) -> Callable:
+    """For mapInArrow: key, hash, doc_id and start of every window of the given stretches."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 2000):
+                part = batch.slice(at, 2000)
+                key, doc, start = (part.column(c).to_numpy() for c in range(3))
+                texts = part.column(3).to_pylist()
+                sizes = np.array([len(t) for t in texts]) // np.dtype(kind).itemsize
+                first = np.cumsum(sizes) - sizes
+                counts = np.maximum(0, sizes - width + 1)
+                place, row = ranges(first, counts), np.repeat(np.arange(len(texts)), counts)
+                window = Rolling(np.frombuffer(b"".join(texts), kind)).windows(width)[place].view(np.int64)
+                columns = [key[row], window, doc[row], start[row] + place - first[row]]
+                yield pa.record_batch([pa.array(c) for c in columns], ["key", "window", "doc_id", "start"])
+
+    return cut
+
+
 def without(docs: DataFrame, spans: DataFrame, cut: Callable, names: tuple[str, str], keep: Callable, with_text: bool) -> DataFrame:
     """Per document: symbols, symbols removed, removed runs, SHA-256 of the rest (and the rest).
 

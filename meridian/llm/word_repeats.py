@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import Rolling, mix, pieces, ranges, utf8, words
-from .repeats import SPAN, STRETCH, by_key, compared, stretches, unlike_texts, without
+from .repeats import STRETCH, compared, stretches, unlike_spans, without
 from .storage import stored
 
 WIDTH, ROUNDS = 13, 2
@@ -111,8 +111,8 @@ def known_spans(docs: DataFrame) -> DataFrame:
     rows = stored(rows.filter(later | F.col("mixed")).select("key", "doc_id", "start", "n", later.alias("whole")), "word-stretches")
     whole = rows.filter("whole").select("doc_id", "start", (F.col("start") + F.col("n") + WIDTH - 1).alias("end"))
     unlike = rows.filter("NOT whole").withColumn("size", F.col("n") + WIDTH - 1)
-    texts = unlike_texts(unlike, docs, _words, "symbols").repartition("key").sortWithinPartitions("key")
-    return whole.union(texts.mapInArrow(by_key(known_windows, 1 << 22), SPAN))
+    known = F.col("doc_id") > F.col("least")
+    return whole.union(unlike_spans(unlike, docs, _words, np.uint64, WIDTH, known_windows, 1 << 22, known))
 
 
 def remove_known_passages(docs: DataFrame, with_text: bool = True) -> DataFrame:

@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from meridian.llm import byte_repeats, mixing, near_duplicates, packing, secret_scan, toxicity, word_repeats
+from meridian.llm import byte_repeats, mixing, near_duplicates, packing, repeats, secret_scan, toxicity, word_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, size string"
@@ -83,6 +83,19 @@ def test_known_passages(docs, empty):
     assert word_repeats.remove_known_passages(empty).count() == 0
 
 
+@pytest.mark.parametrize(("module", "find", "remove"), [
+    (byte_repeats, "repeated_windows", "remove_repeats"), (word_repeats, "known_windows", "remove_known_passages"),
+])
+def test_crowded_keys_are_not_compared_in_one_task(docs, monkeypatch, module, find, remove):
+    def fail(*_):
+        raise AssertionError("a whole key reached one task")
+
+    want = sorted(map(repr, getattr(module, remove)(docs).collect()))
+    monkeypatch.setattr(repeats, "CROWDED", 0, raising=False)
+    monkeypatch.setattr(module, find, fail)
+    assert sorted(map(repr, getattr(module, remove)(docs).collect())) == want
+
+
 def test_near_duplicates(docs, empty, monkeypatch):
     want = {k: k for k in _texts()} | {5: 4, 7: 6, 8: 6, 16: 15}
     for crowded in (200, 1):  # the second compares every bucket in blocks
