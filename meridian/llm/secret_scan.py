@@ -5,7 +5,8 @@ strings.  Beyond them, every long unbroken string is a candidate.  A window slid
 and the Shannon entropy of the window's characters is kept up to date by adding the entering
 and removing the leaving character.  Each character class has its own threshold, because a
 random hexadecimal string varies less than a random base-64 one.  Strings on the allow-list
-(numbers, dates, addresses, alphabets, ids in the UUID layout) are left alone.
+(numbers, dates, addresses, alphabets, ids in the UUID layout) are left alone.  Letters without
+digits between them pass only where their pairs are common in words.
 """
 
 from __future__ import annotations
@@ -31,17 +32,36 @@ KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
 CLASSES = ((re.compile(r"[0-9A-Fa-f-]+"), 2.9), (re.compile(r"[0-9A-Za-z]+"), 3.6), (re.compile(r"[0-9A-Za-z+/_=-]+"), 3.7))
 CANDIDATE = re.compile(r"[0-9A-Za-z+/_=-]{%d,}" % WINDOW)
+#: A match of the group ``words`` is allowed only where it reads like words.
 ALLOWED = (
     r"[0-9_/=+-]+",
-    r"[A-Za-z_/=+-]+",
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r".*(0123456789|abcdefghij|ABCDEFGHIJ).*",
-    r"/?([A-Za-z]+[/_-]|[0-9]+[/_-])+([A-Za-z]+|[0-9]+)?",
+    r"(?P<words>[A-Za-z_/=+-]+|/?([A-Za-z]+[/_-]|[0-9]+[/_-])+([A-Za-z]+|[0-9]+)?)",
 )
+#: The 200 most common pairs of letters (five in six of those in words, three in ten of random
+#: ones), as a first letter and all that follow it, and the least share of them in a window.
+_FOLLOW = (
+    "abcdgilmnprstuy baeilou caehiklorstu dadeios eacdefgilmnprstvx faefiloru geirs haeio iabcdefglmnoprstvz "
+    "ke ladeilostuy maeiops nacdefgiostuv obcdfgilmnoprstuvw paeiloprst qu racdegilmnorstu sacehilopstu "
+    "tacdehiloprstuy uabeilmnprst vaei wai xt yp ze"
+)
+PAIRS = frozenset(group[0] + c for group in _FOLLOW.split() for c in group[1:])
+COMMON = 0.6
+
+
+def like_words(text: str) -> bool:
+    """Whether most neighbouring letters are common pairs; too few letters to tell count as words."""
+    lower = text.lower()
+    pairs = [a + b for a, b in zip(lower, lower[1:], strict=False) if a.isalpha() and b.isalpha()]
+    return len(pairs) < WINDOW // 2 or sum(p in PAIRS for p in pairs) >= COMMON * len(pairs)
+
 
+def random_windows(text: str, width: int, least: float, words: bool = False) -> list[tuple[int, int]]:
+    """Merged spans of all windows of ``width`` characters with ``least`` bits or more.
 
-def random_windows(text: str, width: int, least: float) -> list[tuple[int, int]]:
-    """Merged spans of all windows of ``width`` characters with ``least`` bits or more."""
+    With ``words``, windows that read like words are left out.
+    """
     counts: dict[str, int] = {}
     total = 0.0  # sum of n * log2(n) over the window's characters
     found: list[tuple[int, int]] = []
@@ -57,6 +77,8 @@ def random_windows(text: str, width: int, least: float) -> list[tuple[int, int]]
             counts[gone] = n - 1
         if i >= width - 1 and math.log2(width) - total / width >= least:
             start = i - width + 1
+            if words and like_words(text[start : i + 1]):
+                continue
             if found and start <= found[-1][1]:
                 found[-1] = (found[-1][0], i + 1)
             else:
@@ -73,12 +95,26 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= ACCESS_KEY]
     found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]{%d,}" % HEX_RUN, text)]
-    known = list(found)
+    known, passed = sorted((a, b) for a, _, b in found), 0
     for m in CANDIDATE.finditer(text):
-        if allowed.fullmatch(m[0]) or any(a < m.end() and m.start() < b for a, _, b in known):
-            continue
-        least = next(bits for shape, bits in CLASSES if shape.fullmatch(m[0]))
-        found += [(m.start() + a, 3, m.start() + b) for a, b in random_windows(m[0], WINDOW, least)]
+        while passed < len(known) and known[passed][1] <= m.start():
+            passed += 1
+        parts, at = [], m.start()  # what no known shape covers
+        for a, b in known[passed:]:
+            if a >= m.end():
+                break
+            parts.append((at, a))
+            at = max(at, b)
+        for start, end in [*parts, (at, m.end())]:
+            if end - start < WINDOW:
+                continue
+            part = text[start:end]
+            allow = allowed.fullmatch(part)
+            words = bool(allow and allow.groupdict().get("words"))
+            if allow and not words:
+                continue
+            least = next(bits for shape, bits in CLASSES if shape.fullmatch(part))
+            found += [(start + a, 3, start + b) for a, b in random_windows(part, WINDOW, least, words)]
     return sorted(found)
 
 

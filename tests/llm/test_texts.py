@@ -146,6 +146,16 @@ def test_secrets(spark, empty):
     assert clean[4]["text"] == rows[3][1] and secret_scan.secret_report(empty).count() == 0
 
 
+def test_random_strings_beside_known_ones_and_without_digits():
+    # Credentials made up for the test.
+    allowed = re.compile("|".join(f"(?:{p})" for p in secret_scan.ALLOWED))
+    access, key, letters = "AKIA" + "Q7" * 8, "q7Rz+K2mX9vLw4Tn8BsY1cJd", "xKqZvJwRbTgHfPmXcYdL"
+    assert secret_scan.find_secrets(f"{access}/{key}", allowed) == [(0, 1, 20), (20, 3, 45)]
+    assert secret_scan.find_secrets(f"my {letters} key", allowed) == [(3, 3, 23)]
+    for text in ("getElementsByClassNameFromDocument", "/usr/share/documentation/common-licenses", "the_quick_brown_fox_jumps_over"):
+        assert secret_scan.find_secrets(text, allowed) == []
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     # Insults made up for the test: one bad word makes grade 1, two kinds grade 2.
     rng, rows, grades = random.Random(9), [], []
