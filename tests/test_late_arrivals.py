@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from meridian.operators.late_arrivals import predict_late_arrivals
@@ -14,6 +15,9 @@ from .rows import flights
 
 
 def test_later_flights_are_ranked_well(spark):
+    seen = Observation()  # observed jobs leave listeners in the session that can't go to tasks
+    spark.range(10).observe(seen, F.count(F.lit(1)).alias("n")).count()
+    assert seen.get == {"n": 10}
     scored = late_arrival_model(spark, tables_dir("sf0.01"))
     departed = load(spark, tables_dir("sf0.01"), "flights").filter("Year >= 2008 AND DepDelay IS NOT NULL")
     assert scored.count() == departed.count()
