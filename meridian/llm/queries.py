@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_repeats, mixing, near_duplicates, packing, secret_scan, topk, toxicity, url_filter, vector_graph, word_repeats
+from . import bpe, byte_repeats, mixing, near_duplicates, packing, secret_scan, topk, toxicity, url_filter, vector_graph, word_repeats
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -73,3 +73,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors of highest inner product for every fiftieth vector."""
     vectors = topk.quantised(_read(spark, folder, "embeddings"))
     return topk.search(vectors.filter("vec_id % 50 = 0"), vectors)
+
+
+def coded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksum of each document's tokens, and of the text they decode to."""
+    path = tokenizer_path()
+    coded = bpe.decode(bpe.encode(_read(spark, folder, "documents").select("doc_id", "text"), path), path)
+    return coded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
