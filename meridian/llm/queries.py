@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, byte_repeats, mixing, near_duplicates, packing, secret_scan, topk, toxicity, url_filter, vector_graph, word_repeats
+from . import bpe, byte_repeats, mixing, near_duplicates, packing, phrases, secret_scan, topk, toxicity, url_filter, vector_graph, word_repeats
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -84,3 +84,8 @@ def coded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(_read(spark, folder, "documents").select("lang", "text"))
