@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import flights as ops
-from ..operators import late_arrivals
+from ..operators import connections, late_arrivals
 from ..sources.readers import load
 
 
@@ -435,3 +435,27 @@ SELECT airport, hour, count(*) FILTER (WHERE dep) AS departures,
        avg(CASE WHEN NOT dep THEN taxi END) AS avg_taxi_in
 FROM s WHERE hour IS NOT NULL GROUP BY 1, 2
 """
+
+
+def missed_connections(spark: SparkSession, tables: str) -> DataFrame:
+    return connections.missed_connections(_flights(spark, tables))
+
+
+_MINUTES = "CASE WHEN {c} BETWEEN 1 AND 2400 AND {c} % 100 <= 59 THEN {c} // 100 * 60 + {c} % 100 END"
+
+MISSED_CONNECTIONS_SQL = f"""
+WITH f AS (
+  SELECT *, (try_cast(format('{{}}-{{}}-{{}}', Year, Month, DayofMonth) AS DATE) - DATE '1970-01-01') * 1440 AS day,
+         {_MINUTES.format(c='CRSDepTime')} AS dep, {_MINUTES.format(c='CRSArrTime')} AS arr
+  FROM (SELECT DISTINCT * FROM flights)),
+legs AS (SELECT *, day + dep AS leaves, day + arr + CASE WHEN arr < dep - 60 THEN 1440 ELSE 0 END AS lands
+         FROM f WHERE dep IS NOT NULL),
+pairs AS (
+  SELECT b.Origin AS airport,
+         coalesce(b.leaves + b.DepDelay - a.lands - a.ArrDelay >= 30, false) AS held
+  FROM legs a JOIN legs b ON b.Origin = a.Dest AND b.Dest <> a.Origin
+   AND b.leaves BETWEEN a.lands + 30 AND a.lands + 240)
+SELECT airport, count(*) AS connections, count(*) FILTER (WHERE NOT held) AS broken,
+       count(*) FILTER (WHERE NOT held) / count(*) AS broken_rate
+FROM pairs GROUP BY airport
+"""

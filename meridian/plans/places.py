@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import nearest
 from ..operators import places as ops
 from ..sources.readers import load
 
@@ -136,3 +137,18 @@ SELECT a.iata, coalesce(m.n, 0)::BIGINT AS hotels FROM airports a LEFT JOIN m US
 
 def approx_top_place_words(spark: SparkSession, tables: str) -> DataFrame:
     return ops.approx_top_words(_places(spark, tables), 100)
+
+
+def airport_catchments(spark: SparkSession, tables: str) -> DataFrame:
+    return nearest.airport_catchments(load(spark, tables, "airports"), _places(spark, tables))
+
+
+AIRPORT_CATCHMENTS_SQL = f"""
+WITH near AS (
+  SELECT p.id, any_value(p.population) AS population,
+         min((({_haversine_km('a.lat', 'a.long', 'p.lat', 'p.lon')}), a.iata)) AS n
+  FROM (SELECT *, row_number() OVER () AS row FROM places WHERE feature_class = 'P') p, airports a
+  GROUP BY p.row, p.id)
+SELECT a.iata, count(n.id) AS places, coalesce(sum(n.population), 0)::BIGINT AS population, max(n.n[1]) AS farthest_km
+FROM airports a LEFT JOIN near n ON n.n[2] = a.iata GROUP BY a.iata
+"""

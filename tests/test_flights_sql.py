@@ -35,6 +35,7 @@ CASES = [
     (plans.flight_rule_counts, plans.FLIGHT_RULES_SQL),
     (plans.carrier_route_delay_percentiles, plans.CARRIER_ROUTE_PERCENTILES_SQL),
     (plans.airport_hourly_congestion, plans.AIRPORT_HOURLY_SQL),
+    (plans.missed_connections, plans.MISSED_CONNECTIONS_SQL),
 ]
 
 

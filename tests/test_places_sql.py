@@ -19,6 +19,7 @@ CASES = [
     (plans.duplicate_place_listings, plans.DUPLICATE_LISTINGS_SQL),
     (plans.hotels_in_area, plans.HOTELS_IN_AREA_SQL),
     (plans.hotels_near_airports, plans.HOTELS_NEAR_AIRPORTS_SQL),
+    (plans.airport_catchments, plans.AIRPORT_CATCHMENTS_SQL),
 ]
 
 
