@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import haversine
-from ..session import checkpoint_root
+from ..session import written
 
 #: Halvings of the outermost cell at most: cells of about 6 km.
 FINEST = 11
@@ -40,7 +40,7 @@ def _possible_cells(points: DataFrame, sites: DataFrame, levels: int) -> DataFra
         return rows.select(*(c.alias(n) for n, c in (own | up).items())).distinct()
 
     p, s = ([f"{name}{a}" for a in "xyz"] for name in "ps")
-    points, sites = points.select(*p).distinct().checkpoint(), sites.select(*s).distinct().checkpoint()
+    points, sites = written(points.select(*p).distinct(), "point-cells"), written(sites.select(*s).distinct(), "site-cells")
     pairs = None
     for level in range(1, levels + 1):
         near, far = at(points, "p", level), at(sites, "s", level)
@@ -54,7 +54,8 @@ def _possible_cells(points: DataFrame, sites: DataFrame, levels: int) -> DataFra
         least = sum((F.greatest(g - 1, F.lit(0)) * F.greatest(g - 1, F.lit(0)) for g in gaps), F.lit(0))
         most = sum(((g + 1) * (g + 1) for g in gaps), F.lit(0))
         reach = F.min(most).over(Window.partitionBy(*p))
-        pairs = pairs.select(*p, *s, least.alias("_least"), reach.alias("_reach")).filter("_least <= _reach").select(*p, *s).checkpoint()
+        pairs = pairs.select(*p, *s, least.alias("_least"), reach.alias("_reach")).filter("_least <= _reach")
+        pairs = written(pairs.select(*p, *s), "cell-pairs")
     return pairs
 
 
@@ -65,7 +66,6 @@ def nearest_sites(points: DataFrame, sites: DataFrame, site_id: str, lat: str =
     sites give the one with the smallest ``site_id``.  The number of halvings follows that of the
     sites, so that a cell holds about one.  Without sites the result is empty.
     """
-    checkpoint_root(points.sparkSession)
     where = points.select(lat, lon).filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()).distinct()
     known = sites.select(F.col(site_id), F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).filter("_lat IS NOT NULL AND _lon IS NOT NULL")
     levels = min(FINEST, max(1, math.ceil(math.log2(known.count() + 1) / 2) + 1))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import communities
 from ..operators import graph as ops
 from ..sources.readers import load
 
@@ -138,3 +139,8 @@ q AS (SELECT t, u, bool_or(direct) AS direct FROM r WHERE u <> t GROUP BY t, u)
 SELECT t.id, count(*) FILTER (WHERE q.direct) AS direct, count(q.u) AS reach
 FROM t LEFT JOIN q ON q.t = t.id GROUP BY t.id
 """
+
+
+def follow_communities(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of users that are linked more to each other than to the rest."""
+    return communities.follow_communities(_edges(spark, tables))
