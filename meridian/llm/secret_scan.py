@@ -100,7 +100,7 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
         while passed < len(known) and known[passed][1] <= m.start():
             passed += 1
         parts, at = [], m.start()  # what no known shape covers
-        for a, b in known[passed:]:
+        for a, b in (known[i] for i in range(passed, len(known))):
             if a >= m.end():
                 break
             parts.append((at, a))
