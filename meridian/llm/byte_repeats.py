@@ -109,7 +109,7 @@ def _bytes(column: pa.Array) -> Iterator[np.ndarray]:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``(doc_id, start, end)`` of byte spans covered by 200-byte strings that start elsewhere too."""
-    rows = compared(docs.select("doc_id", "text").mapInArrow(stretches(byte_keys, WIDTH), STRETCH))
+    rows = compared(docs.select("doc_id", "text").filter("doc_id IS NOT NULL").mapInArrow(stretches(byte_keys, WIDTH), STRETCH))
     first = F.col("first") == F.struct("doc_id", "start")
     rows = rows.filter((F.col("copies") > 1) | F.col("mixed") | F.col("inner")).select(
         "key", "doc_id", "start", "n", (F.col("copies") > 1).alias("whole"), (first & (F.col("mixed") | F.col("inner"))).alias("open")
@@ -125,7 +125,8 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
 
     Gives doc_id, n_bytes, n_removed, n_spans, kept_sha256 and, ``with_text``, the rest as
     ``kept`` bytes (cuts can fall inside a character).  ``docs`` needs doc_id and text, one row
-    a document.  All copies go, the first too.  Null and empty texts stay empty.
+    a document.  All copies go, the first too.  Null and empty texts stay empty.  Rows
+    without an id are compared with nothing and stay whole.
     """
     spans = stored(repeated_spans(docs), "byte-spans")
     out = without(docs, spans, _bytes, ("n_bytes", "n_removed"), lambda data, kept: data[kept].tobytes(), with_text)

@@ -106,7 +106,7 @@ def known_windows(keys: np.ndarray, docs: np.ndarray, texts: list[bytes]) -> tup
 
 def known_spans(docs: DataFrame) -> DataFrame:
     """``(doc_id, start, end)`` of word spans covered by windows that a smaller doc_id has."""
-    rows = compared(docs.select("doc_id", "text").mapInArrow(stretches(word_keys, WIDTH), STRETCH))
+    rows = compared(docs.select("doc_id", "text").filter("doc_id IS NOT NULL").mapInArrow(stretches(word_keys, WIDTH), STRETCH))
     later = F.col("first.doc_id") < F.col("doc_id")
     rows = stored(rows.filter(later | F.col("mixed")).select("key", "doc_id", "start", "n", later.alias("whole")), "word-stretches")
     whole = rows.filter("whole").select("doc_id", "start", (F.col("start") + F.col("n") + WIDTH - 1).alias("end"))
@@ -121,7 +121,8 @@ def remove_known_passages(docs: DataFrame, with_text: bool = True) -> DataFrame:
     Gives doc_id, n_words, n_removed, n_spans, kept_sha256 and, ``with_text``, the kept words
     joined by single spaces as ``kept`` bytes.  ``docs`` needs doc_id and text, one row a
     document.  The first document with a passage keeps it, as often as it holds it.  Null and
-    empty texts have no words.
+    empty texts have no words.  Rows
+    without an id are compared with nothing and stay whole.
     """
     spans = stored(known_spans(docs), "word-spans")
     out = without(docs, spans, _raw_words, ("n_words", "n_removed"), lambda own, kept: b" ".join(own[kept].tolist()), with_text)

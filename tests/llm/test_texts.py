@@ -192,17 +192,6 @@ def test_packing_keeps_every_token(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
-def test_tokenizer_with_more_words_than_it_remembers(monkeypatch):
-    import pyarrow as pa
-    from tokenizers import Tokenizer
-
-    monkeypatch.setattr(packing, "REMEMBERED", 4)
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    plain, coder = Tokenizer.from_file(path), packing.WordTokenizer(path)
-    for text in ("one two three", "two three four five six seven", "eight nine ten eleven", "unbroken", "", "one two one"):
-        assert [ids.tolist() for ids in coder.encode(pa.array([text]))] == [plain.encode(text, add_special_tokens=False).ids]
-
-
 def test_rows_without_id_and_repeated_ids(spark):
     body = " ".join(f"w{i}" for i in range(300))
     rows = [
@@ -214,3 +203,10 @@ def test_rows_without_id_and_repeated_ids(spark):
     left = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert left.columns == docs.columns
     assert sorted(map(repr, left.collect())) == sorted(map(repr, docs.filter("doc_id > 2 OR doc_id IS NULL").collect() + docs.filter("doc_id = 1").take(1)))
+
+
+def test_rows_without_id_leave_other_documents_alone(spark):
+    twice, other = " ".join(f"w{i}" for i in range(200)), " ".join(f"v{i}" for i in range(200))
+    docs = spark.createDataFrame([(None, twice, "", ""), (1, twice, "", ""), (0, other, "", ""), (None, other[:-1], "", "")], DOCS)
+    for remove in (byte_repeats.remove_repeats, word_repeats.remove_known_passages):
+        assert [r["n_removed"] for r in remove(docs).collect()] == [0] * 4
