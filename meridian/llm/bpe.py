@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Pieces of words whose ids a process remembers; the least recently used ones are dropped.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Rows encoded at a time, which bounds memory.
-ROWS = 1000
+ROWS = 500
 #: Characters that composition and lower-casing treat one by one, in every Unicode version.
 PLAIN = r"^[\x{21}-\x{7E}\x{A1}-\x{FF}]*$"
 
@@ -70,6 +70,7 @@ class Coder:
         self._special = "|".join(regex.escape(s, literal_spaces=True) for s in special) or "^$"
         names = {i: token for token, i in model["vocab"].items()} | {t["id"]: t["content"] for t in parts["added_tokens"]}
         self._names = pa.array([names.get(i, "") for i in range(max(names) + 1)])
+        self._ids = list(range(max(names) + 1))  # one object an id, shared by all remembered pieces
         self.piece = lru_cache(REMEMBERED)(self._encode_piece)
         self.odd_word = lru_cache(REMEMBERED // 10)(self._encode_odd_word)
 
@@ -83,7 +84,8 @@ class Coder:
 
     def _encode_piece(self, piece: str) -> tuple[int, ...]:
         *inner, last = self.fragments(piece)
-        return (*(t.id for part in inner for t in self._inner.tokenize(part)), *(t.id for t in self._last.tokenize(last)))
+        tokens = [t for part in inner for t in self._inner.tokenize(part)] + self._last.tokenize(last)
+        return tuple([self._ids[t.id] for t in tokens])
 
     def _encode_odd_word(self, word: str) -> tuple[int, ...]:
         """A word with special tokens or characters beyond ``PLAIN``, split by the tokenizer itself."""
@@ -144,7 +146,8 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
     def encoded(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([coder(tokenizer).encode(part) for part in _by_rows(texts)])
 
-    return docs.withColumn(ids, encoded(text))
+    # Spark repeats a deterministic function in every column made from it; this one runs once.
+    return docs.withColumn(ids, encoded.asNondeterministic()(text))
 
 
 def decode(rows: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

@@ -17,81 +17,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from .arrays import Rolling, pieces, ranges, utf8, words
+from .bpe import coder
 
 LENGTH, END = 2048, 1
-#: Distinct words a task remembers the ids of, unless one piece of text has more.
-REMEMBERED = 1_000_000
 PIECE = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 )
 
 
-class WordTokenizer:
-    """Ids of whole texts from a tokenizer that never joins text across white space.
-
-    Each distinct word is tokenised once and looked up by its hash afterwards.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        with open(path, encoding="utf-8") as file:
-            self._tokenizer = Tokenizer.from_str(file.read())
-        self._forget()
-
-    def _forget(self) -> None:
-        self._hashes = np.empty(0, np.uint64)
-        self._starts = self._lengths = np.empty(0, np.int64)
-        self._ids = np.empty(0, np.uint32)
-
-    def _learn(self, texts: list[str], hashes: np.ndarray) -> None:
-        ids, lengths = [self._ids], []
-        for i in range(0, len(texts), 20_000):
-            some = texts[i : i + 20_000]
-            coded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(coded.ids, np.uint32))
-            lengths.append(np.bincount(np.array(coded.word_ids, np.int64), minlength=len(some)))
-        lengths = np.concatenate(lengths)
-        hashes = np.concatenate([self._hashes, hashes])
-        starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
-        lengths = np.concatenate([self._lengths, lengths])
-        order = np.argsort(hashes)
-        self._hashes, self._starts, self._lengths = hashes[order], starts[order], lengths[order]
-        self._ids = np.concatenate(ids)
-
-    def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text, in order."""
-        data, offsets = utf8(column)
-        for _, part, own in pieces(data, offsets):
-            begin, end, first = words(part, own)
-            hashes = Rolling(part).spans(begin, end)
-            new = self._unknown(hashes)
-            if len(new) and len(self._hashes) + len(new) > REMEMBERED:
-                self._forget()  # then all words of this piece are new, and stay until the next
-                new = self._unknown(hashes)
-            if len(new):
-                raw = part.tobytes()
-                self._learn([raw[a:b].decode() for a, b in zip(begin[new].tolist(), end[new].tolist(), strict=True)], hashes[new])
-            at = self._find(hashes)
-            lengths = self._lengths[at]
-            ids = self._ids[ranges(self._starts[at], lengths)]
-            cuts = np.append(0, np.cumsum(lengths))[first]
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                yield ids[a:b]
-
-    def _unknown(self, hashes: np.ndarray) -> np.ndarray:
-        """One place of each distinct hash that isn't remembered."""
-        new = np.flatnonzero(self._find(hashes) < 0)
-        return new[np.unique(hashes[new], return_index=True)[1]]
-
-    def _find(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self._hashes):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
-        return np.where(self._hashes[at] == hashes, at, -1)
-
-
 class Packer:
     """Places documents into windows; ``rows`` holds the pieces of finished windows."""
 
@@ -169,12 +102,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: i
         schema = schema.set(7, pa.field("ids", pa.list_(pa.int32())))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, packer = WordTokenizer(tokenizer), Packer(length, TaskContext.get().partitionId() << 40)
+        packer = Packer(length, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                for doc_id, ids in zip(part.column(0).to_pylist(), coder.encode(part.column(1)), strict=True):
-                    packer.add(doc_id, np.append(ids, np.uint32(end)))
+                coded = coder(tokenizer).encode(part.column(1))
+                ids, ends = coded.values.to_numpy().astype(np.uint32), coded.offsets.to_numpy()
+                for doc_id, a, b in zip(part.column(0).to_pylist(), ends[:-1], ends[1:], strict=True):
+                    packer.add(doc_id, np.append(ids[a:b], np.uint32(end)))
                 yield rows(packer)
         packer.close()
         yield rows(packer)
