@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from .storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Keys are integers of four digits of 14 bits each.
@@ -106,12 +106,14 @@ def mix_sources(
     are taken together.  The draw depends on doc_id and ``seed`` alone, so reruns agree.
     """
     weight = prose_weight() if weight is None else weight
-    checkpoint_root(docs.sparkSession)
     key = sample_key("doc_id", weight, seed)
-    keyed = docs.select("source", word_count().alias("size"), key.alias("key")).checkpoint()
+    keyed = docs.select("source", word_count().alias("size"), key.alias("key"))
+    keyed = stored(keyed, "mixing-keys")
     sizes = keyed.groupBy("source").agg(F.sum("size").alias("source_size"))
-    cuts = source_cuts(keyed, source_targets(sizes, ratios, most).checkpoint())
+    cuts = source_cuts(keyed, stored(source_targets(sizes, ratios, most), "mixing-targets"))
     cuts = cuts.select(F.struct("source").alias("_source"), F.struct("source_size", "target", "epochs", "cut").alias("_mix"))
+    # From files, Spark knows how small the table is and sends it to the texts, not texts to it.
+    cuts = stored(cuts, "mixing-cuts")
     out = docs.withColumn("size", word_count()).withColumn("_key", key)
     joined = out.join(cuts, F.struct(out["source"]).eqNullSafe(F.col("_source")), "left")
     copies = F.col("_mix.epochs") + F.when(F.col("_key") <= F.col("_mix.cut"), 1).otherwise(0)
