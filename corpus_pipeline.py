@@ -27,11 +27,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Documents without an id can't be told apart and stay.
     """
-    found = stored(near_duplicates.near_duplicates(docs).select("doc_id", "kept"), "copies")
-    rest = docs.join(found.filter("NOT kept").select("doc_id"), "doc_id", "left_anti")
-    repeated = found.filter("kept").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return rest.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    found = near_duplicates.near_duplicates(docs).groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    # One small table tells which documents go and which rows to look at again; texts meet it once.
+    flags = stored(found.filter("NOT kept OR rows > 1").select("doc_id", F.struct("kept", "rows").alias("_copies")), "copies")
+    left = docs.join(flags, "doc_id", "left").filter("_copies IS NULL OR _copies.kept")
+    if not flags.filter("_copies.kept").isEmpty():
+        left = left.filter("_copies IS NULL").unionByName(left.filter("_copies.kept").dropDuplicates(["doc_id", "text"]))
+    return left.select(docs.columns)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
