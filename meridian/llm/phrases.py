@@ -26,11 +26,13 @@ from .storage import stored
 LONGEST, LEAST, TOP, COVERED = 5, 100, 2000, 100
 #: Bits of the filter of frequent phrases, as a power of two (8 MB).
 FILTER = 26
-#: A phrase with this share of all words is hot: its stripe is dealt to as many tasks as PARTS.
-HOT, PARTS = 1 / 10_000, 64
+#: The share of all words above which a phrase is hot: its stripe is dealt in parts of about that size.
+HOT = 1 / 10_000
 #: Bytes of text whose stripes are counted together.
-PIECE = 1 << 23
-STRIPE = "lang string, prefix string, part bigint, stripe map<string,bigint>"
+PIECE = 1 << 22
+#: Stripes travel in this many bundles a language, not one by one.
+BUNDLES = 4096
+STRIPES = "lang string, bundle bigint, stripes map<string,map<string,int>>"
 BREAK = np.zeros(256, bool)
 BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -45,6 +47,28 @@ def _hashes(words: np.ndarray, length: int) -> np.ndarray:
     return total
 
 
+class Frequent:
+    """The frequent phrases of one length, as every task knows them.
+
+    ``bits`` has a bit for the first FILTER bits of each phrase's hash.  ``hot`` gives, by hash, the
+    number of parts in which the stripe of a hot phrase is dealt.
+    """
+
+    def __init__(self, bits: np.ndarray, hot: dict[int, int]):
+        self._bits = bits
+        self._hot = np.array(sorted(hot), np.uint64)
+        self._parts = np.array([hot[h] for h in sorted(hot)] + [1], np.uint64)
+
+    def maybe(self, hashes: np.ndarray) -> np.ndarray:
+        """False for phrases that aren't frequent, apart from a few; true for all that are."""
+        place = hashes >> np.uint64(64 - FILTER)
+        return (self._bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+    def parts(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self._hot, hashes)
+        return np.where(np.append(self._hot, np.uint64(0))[at] == hashes, self._parts[at], np.uint64(1))
+
+
 class Text:
     """The lower-cased words of many texts: names, numbers, hashes, languages and pieces."""
 
@@ -64,10 +88,10 @@ class Text:
         self.piece = np.cumsum(cut)[begin] + doc
 
 
-def _stripes(length: int, bits: np.ndarray | None = None, hot: np.ndarray | None = None) -> Callable:
-    """For mapInArrow over lang and text: the stripes of phrases of ``length`` words, as ``STRIPE`` rows.
+def _stripes(length: int, frequent: Frequent | None = None) -> Callable:
+    """For mapInArrow over lang and text: the stripes of phrases of ``length`` words, as ``STRIPES`` rows.
 
-    ``bits`` and ``hot`` describe the frequent phrases that are one word shorter (see ``_filter``).
+    ``frequent`` tells the frequent phrases that are one word shorter.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,20 +100,20 @@ def _stripes(length: int, bits: np.ndarray | None = None, hot: np.ndarray | None
             for at, part, own in pieces(*utf8(batch.column(1)), PIECE):
                 text = Text(part, own, lang[at : at + len(own) - 1])
                 if len(text.ids) >= length:
-                    yield _counted(text, langs.dictionary, length, bits, hot)
+                    yield _counted(text, langs.dictionary, length, frequent)
 
     return count
 
 
-def _counted(text: Text, langs: pa.Array, length: int, bits: np.ndarray | None, hot: np.ndarray | None) -> pa.RecordBatch:
+def _counted(text: Text, langs: pa.Array, length: int, frequent: Frequent | None) -> pa.RecordBatch:
     count = len(text.ids) - length + 1
     stay = text.piece[:count] == text.piece[length - 1 :]
-    dealt = np.zeros(count, bool)
-    if length > 1:
+    owner, parts = np.zeros(count, np.uint64), np.ones(count, np.uint64)
+    if frequent:
         shorter = _hashes(text.hashes, length - 1) + _lang_hashes(langs)[text.langs[: count + 1]]
-        known = _has(bits, shorter)
+        known = frequent.maybe(shorter)
         stay &= known[:-1] & known[1:]
-        dealt = np.isin(shorter[:-1], hot)
+        owner, parts = shorter[:-1], frequent.parts(shorter[:-1])
     at = np.flatnonzero(stay)
     # Number equal phrases alike, word by word.
     size = max(1, len(text.names))
@@ -98,19 +122,23 @@ def _counted(text: Text, langs: pa.Array, length: int, bits: np.ndarray | None,
         name = np.unique(name * size + text.ids[at + i], return_inverse=True)[1]
     phrase, place, counts = np.unique(name * size + text.ids[at + length - 1], return_index=True, return_counts=True)
     prefix, place = phrase // size, at[place]
-    part = np.where(dealt[place], text.hashes[place + length - 1] % np.uint64(PARTS), 0).astype(np.int64)
-    order = np.lexsort((part, prefix))
-    prefix, place, counts, part = (x[order] for x in (prefix, place, counts, part))
-    new = np.flatnonzero(np.append(True, (np.diff(prefix) != 0) | (np.diff(part) != 0))[: len(prefix)])
+    part = text.hashes[place + length - 1] % parts[place]
+    bundle = (mix(owner[place] + part) % np.uint64(BUNDLES)).astype(np.int64)
+    lang = text.langs[place]
+    order = np.lexsort((prefix, bundle, lang))
+    prefix, place, counts, bundle, lang = (x[order] for x in (prefix, place, counts, bundle, lang))
+    apart = np.append(True, (np.diff(lang) != 0) | (np.diff(bundle) != 0))[: len(prefix)]
+    new = np.flatnonzero(apart | np.append(True, np.diff(prefix) != 0)[: len(prefix)])
     first = [text.names.take(pa.array(text.ids[place[new] + i])) for i in range(length - 1)]
     stripes = pa.MapArray.from_arrays(
-        pa.array(np.append(new, len(prefix)), pa.int32()), text.names.take(pa.array(text.ids[place + length - 1])), pa.array(counts)
+        pa.array(np.append(new, len(prefix)), pa.int32()), text.names.take(pa.array(text.ids[place + length - 1])), pa.array(counts, pa.int32())
     )
+    prefixes = pc.binary_join_element_wise(*first, " ") if first else pa.array([""] * len(new), pa.string())
+    rows = np.flatnonzero(apart[new])
     return pa.RecordBatch.from_arrays([
-        langs.take(pa.array(text.langs[place[new]])),
-        pc.binary_join_element_wise(*first, " ") if first else pa.array([""] * len(new), pa.string()),
-        pa.array(part[new]), stripes,
-    ], names=["lang", "prefix", "part", "stripe"])
+        langs.take(pa.array(lang[new[rows]])), pa.array(bundle[new[rows]]),
+        pa.MapArray.from_arrays(pa.array(np.append(rows, len(new)), pa.int32()), prefixes, stripes),
+    ], names=["lang", "bundle", "stripes"])
 
 
 def _lang_hashes(langs: pa.Array) -> np.ndarray:
@@ -118,11 +146,6 @@ def _lang_hashes(langs: pa.Array) -> np.ndarray:
     return mix(Rolling(data).spans(offsets[:-1], offsets[1:]))
 
 
-def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes >> np.uint64(64 - FILTER)
-    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
 def _phrase_hashes(phrases: DataFrame, length: int) -> DataFrame:
     """``(hash, n)`` of phrases of ``length`` words, hashed as in texts."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,10 +170,10 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), pa.array(rows, pa.binary())], ["block", "bits"])
 
 
-def _filter(phrases: DataFrame, length: int, hot: float) -> tuple[np.ndarray, np.ndarray]:
-    """A bit for each possible start of a frequent phrase's hash, and the hashes of hot phrases.
+def _frequent(phrases: DataFrame, length: int, hot: float) -> Frequent:
+    """What tasks need to know of ``phrases``, of ``length`` words each.
 
-    Tasks pack the bits, so the driver gets 8 MB at most.  Hot phrases occur ``hot`` times or more,
+    Tasks pack the bits, so the driver gets 8 MB at most.  Hot phrases occur more than ``hot`` times,
     which at most 1 / HOT phrases do.
     """
     hashes = stored(_phrase_hashes(phrases, length), "phrase-hashes")
@@ -160,8 +183,8 @@ def _filter(phrases: DataFrame, length: int, hot: float) -> tuple[np.ndarray, np
     bits = np.zeros(1 << (FILTER - 3), np.uint8)
     for row in blocks.collect():
         bits[row["block"] << 13 : (row["block"] + 1) << 13] = np.frombuffer(row["bits"], np.uint8)
-    many = [row["hash"] for row in hashes.filter(F.col("n") >= hot).select("hash").collect()]
-    return bits, np.array(many, np.int64).view(np.uint64)
+    many = hashes.filter(F.col("n") > hot).collect()
+    return Frequent(bits, {row["hash"] % 2**64: int(row["n"] / hot) + 1 for row in many})
 
 
 def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
@@ -171,60 +194,30 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
     ones included.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    single = texts.mapInArrow(_stripes(1), STRIPE).select("lang", "prefix", F.explode("stripe").alias("phrase", "n"))
+    single = texts.mapInArrow(_stripes(1), STRIPES).select("lang", F.explode("stripes").alias("prefix", "stripe"))
+    single = single.select("lang", "prefix", F.explode("stripe").alias("phrase", "n"))
     single = stored(single.groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n")), "phrases-1")
     totals = single.groupBy("lang").agg(F.sum("n").alias("words"))
     hot = (single.agg(F.sum("n")).first()[0] or 0) * HOT
     found = single.filter(F.col("n") >= least).withColumn("length", F.lit(1))
     last = found
     for length in range(2, longest + 1):
-        frequent = docs.sparkSession.sparkContext.broadcast(_filter(last, length - 1, hot))
+        frequent = docs.sparkSession.sparkContext.broadcast(_frequent(last, length - 1, hot))
 
         def count(batches: Iterator[pa.RecordBatch], length: int = length, frequent: Broadcast = frequent) -> Iterator[pa.RecordBatch]:
-            return _stripes(length, *frequent.value)(batches)
+            return _stripes(length, frequent.value)(batches)
 
-        stripes = texts.mapInArrow(count, STRIPE).repartition("lang", "prefix", "part")
-        # Entries of a stripe are in one place already, so adding them up shuffles nothing.
-        entries = stripes.select("lang", "prefix", "part", F.explode("stripe").alias("next", "n"))
-        merged = entries.groupBy("lang", "prefix", "part", "next").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+        bundles = texts.mapInArrow(count, STRIPES).repartition("lang", "bundle")
+        # Equal entries of stripes are in one place already, so adding them up shuffles nothing.
+        stripes = bundles.select("lang", "bundle", F.explode("stripes").alias("prefix", "stripe"))
+        entries = stripes.select("lang", "bundle", "prefix", F.explode("stripe").alias("next", "n"))
+        merged = entries.groupBy("lang", "bundle", "prefix", "next").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
         phrase = F.concat_ws(" ", "prefix", "next").alias("phrase")
         last = stored(merged.select("lang", "prefix", phrase, "n", F.lit(length).alias("length")), f"phrases-{length}")
         found = found.unionByName(last)
     return totals, found
 
 
-def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
-    """Words per language, and all phrases of up to ``longest`` words that occur ``least`` times.
-
-    The second has lang, prefix, next, phrase, length and ``n``, its number of occurrences,
-    overlapping ones included.
-    """
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    spark = docs.sparkSession
-    words = texts.mapInArrow(_stripes(1, None, np.empty(0, np.uint64)), "lang string, prefix string, part bigint, stripe map<string,bigint>")
-    words = words.select("lang", "prefix", F.explode("stripe").alias("next", "n"))
-    words = stored(words.groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n")), "phrase-words")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("words"))
-    every = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    levels = [words.filter(F.col("n") >= least).withColumn("phrase", F.col("next"))]
-    for length in range(2, longest + 1):
-        shared = spark.sparkContext.broadcast(_filter(levels[-1], length - 1, every * HOT))
-
-        def count(batches: Iterator[pa.RecordBatch], length: int = length, shared=shared) -> Iterator[pa.RecordBatch]:
-            return _stripes(length, *shared.value)(batches)
-
-        stripes = texts.mapInArrow(count, "lang string, prefix string, part bigint, stripe map<string,bigint>")
-        merged = stripes.repartition("lang", "prefix", "part").select("lang", "prefix", "part", F.explode("stripe").alias("next", "n"))
-        merged = merged.groupBy("lang", "prefix", "part", "next").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-        phrase = F.concat_ws(" ", "prefix", "next")
-        levels.append(stored(merged.select("lang", "prefix", "next", "n", phrase.alias("phrase")), f"phrases-{length}"))
-    phrases = [p.withColumn("length", F.lit(i + 1)) for i, p in enumerate(levels)]
-    every_level = phrases[0]
-    for more in phrases[1:]:
-        every_level = every_level.unionByName(more)
-    return totals, every_level
-
-
 def _inner(phrases: DataFrame, covered: int) -> DataFrame:
     """Phrases that a longer one covers: its count is at least ``covered`` percent of theirs.
 
