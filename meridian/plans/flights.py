@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import flights as ops
-from ..operators import connections, late_arrivals
+from ..operators import connections, delay_reports, itineraries, late_arrivals
+from ..session import written
 from ..sources.readers import load
 
 
@@ -459,3 +460,27 @@ SELECT airport, count(*) AS connections, count(*) FILTER (WHERE NOT held) AS bro
        count(*) FILTER (WHERE NOT held) / count(*) AS broken_rate
 FROM pairs GROUP BY airport
 """
+
+
+def earliest_arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    return itineraries.earliest_arrivals(load(spark, tables, "legs"))
+
+
+EARLIEST_ARRIVALS_SQL = """
+WITH RECURSIVE l AS (
+  SELECT DISTINCT flight_date, origin, dest, sched_dep_ms AS dep, sched_arr_ms AS arr FROM legs
+  WHERE sched_arr_ms > sched_dep_ms),
+r AS (
+  SELECT flight_date, origin, dest, arr, 1 AS legs FROM l
+  UNION
+  SELECT r.flight_date, r.origin, l.dest, l.arr, r.legs + 1 FROM r JOIN l
+    ON l.flight_date = r.flight_date AND l.origin = r.dest AND l.dep >= r.arr + 1800000)
+SELECT flight_date, origin, dest, min(arr) AS arrival_ms, arg_min(legs, (arr, legs)) AS legs
+FROM r WHERE origin <> dest GROUP BY 1, 2, 3
+"""
+
+
+def delay_period_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """Each calendar month, quarter and year, answered from summaries that are stored first."""
+    summaries = written(delay_reports.daily_summaries(_flights(spark, tables)), "daily-delay-summaries")
+    return delay_reports.period_reports(summaries)

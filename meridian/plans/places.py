@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import nearest
+from ..operators import nearest, place_names
 from ..operators import places as ops
+from ..sources import place_table
 from ..sources.readers import load
 
 
@@ -152,3 +153,64 @@ WITH near AS (
 SELECT a.iata, count(n.id) AS places, coalesce(sum(n.population), 0)::BIGINT AS population, max(n.n[1]) AS farthest_km
 FROM airports a LEFT JOIN near n ON n.n[2] = a.iata GROUP BY a.iata
 """
+
+
+def place_history(spark: SparkSession, tables: str) -> DataFrame:
+    return place_table.history(_places(spark, tables), load(spark, tables, "place_updates"))
+
+
+PLACE_HISTORY_SQL = """
+WITH w AS (
+  SELECT *, lead(modified) OVER (PARTITION BY id ORDER BY modified) AS valid_to FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY id, modified
+      ORDER BY (change = 'D') DESC, name DESC NULLS LAST, lat DESC NULLS LAST, lon DESC NULLS LAST) AS n
+    FROM place_updates) WHERE n = 1)
+SELECT id, NULL::DATE AS valid_from, (SELECT min(modified) FROM place_updates u WHERE u.id = p.id) AS valid_to,
+       name, lat, lon, feature_class, feature_code, country_code, population, dem
+FROM places p
+UNION ALL
+SELECT id, modified, valid_to, name, lat, lon, feature_class, feature_code, country_code, population, dem
+FROM w WHERE change <> 'D'
+"""
+
+
+def place_insert_matches(spark: SparkSession, tables: str) -> DataFrame:
+    return place_names.insert_matches(_places(spark, tables), load(spark, tables, "place_updates"))
+
+
+def _plain(name: str) -> str:
+    return f"trim(regexp_replace(lower({name}), '\\s+', ' ', 'g'))"
+
+
+def _groups(name: str) -> str:
+    return f"list_distinct(list_transform(range(1, greatest(length({name}) - 1, 2)), lambda i: substring({name}, i, 3)))"
+
+
+_SIMILARITY = "len(list_intersect(a.g, b.g)) / (len(a.g) + len(b.g) - len(list_intersect(a.g, b.g)))"
+
+INSERT_MATCHES_SQL = f"""
+WITH a AS (SELECT DISTINCT id, lat, lon, {_groups(_plain('name'))} AS g FROM place_updates
+           WHERE change = 'I' AND name IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL),
+b AS (SELECT id, lat, lon, {_groups(_plain('name'))} AS g FROM places WHERE name IS NOT NULL),
+m AS (SELECT a.id AS new_id, b.id AS place_id, {_SIMILARITY} AS similarity,
+             {_haversine_km('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS km
+      FROM a JOIN b ON a.id <> b.id AND b.lat BETWEEN a.lat - 0.02 AND a.lat + 0.02)
+SELECT new_id, place_id, max(similarity) AS similarity, arg_min(km, (-similarity, km)) AS distance_km
+FROM m WHERE similarity >= 0.5 AND km <= 2 GROUP BY new_id, place_id
+"""
+
+
+def airport_city_places(spark: SparkSession, tables: str) -> DataFrame:
+    return place_names.airport_cities(load(spark, tables, "airports"), _places(spark, tables))
+
+
+AIRPORT_CITIES_SQL = f"""
+WITH a AS (SELECT iata, lat, long, {_groups(_plain('city'))} AS g FROM airports WHERE {_plain('city')} <> ''),
+b AS (SELECT id, lat, lon, {_groups(_plain('ascii_name'))} AS g FROM places WHERE feature_class = 'P' AND ascii_name IS NOT NULL),
+m AS (SELECT a.iata, b.id, {_SIMILARITY} AS similarity, {_haversine_km('a.lat', 'a.long', 'b.lat', 'b.lon')} AS km FROM a, b),
+n AS (SELECT *, row_number() OVER (PARTITION BY iata ORDER BY km, similarity DESC, id) AS place
+      FROM m WHERE similarity >= 0.5 AND km IS NOT NULL)
+SELECT a.iata, n.id AS place_id, n.similarity, n.km AS distance_km
+FROM airports a LEFT JOIN n ON n.iata = a.iata AND n.place = 1
+"""

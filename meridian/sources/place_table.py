@@ -14,7 +14,7 @@ each id's winning change over all batches:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CHANGED = ["name", "lat", "lon", "feature_class", "feature_code", "country_code",
@@ -52,6 +52,25 @@ def resolve(base: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.unionByName(changed.select(*TABLE_COLUMNS))
 
 
+def history(base: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of every place with the dates it holds: id, valid_from, valid_to, values.
+
+    A version holds from ``valid_from`` (NULL: since before all changes) until ``valid_to``, the
+    day from which it no longer does (NULL: it still holds).  Of several changes of an id on one
+    day, one wins as in the merged table.  A delete ends a version and starts none.
+
+    Only the changes are sorted by id; the base needs no more than each id's first change.
+    """
+    values = [c for c in CHANGED if c != "modified"]
+    daily = updates.groupBy("id", "modified").agg(F.max(_order_key()).alias("w"))
+    following = F.lead("modified").over(Window.partitionBy("id").orderBy("modified"))
+    changed = daily.withColumn("valid_to", following).filter(F.col("w.change") != F.lit("D"))
+    later = changed.select("id", F.col("modified").alias("valid_from"), "valid_to", *[f"w.{c}" for c in values])
+    first = updates.groupBy("id").agg(F.min("modified").alias("valid_to"))
+    original = base.select("id", F.lit(None).cast("date").alias("valid_from"), *values).join(first, "id", "left")
+    return original.select(*later.columns).union(later)
+
+
 def create(spark: SparkSession, path: str, places: DataFrame) -> None:
     """Write the base snapshot of a new place table at ``path``."""
     places.select(*TABLE_COLUMNS).write.parquet(f"{path}/base")

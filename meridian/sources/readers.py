@@ -3,7 +3,7 @@
 All readers take a path and a declared schema; none infers types.  Text layouts:
 
 * flights: comma-separated with a header, no quoting, ``NA`` for NULL.
-* carriers, airports, country codes: CSV with a header; values may be quoted and hold
+* carriers, airports, country codes, legs, leg messages: CSV with a header; values may be quoted and hold
   commas, quotes and surrounding blanks.
 * places: tab-separated gazetteer without header; quotes have no meaning.
 * place updates: tab-separated with a header; quotes have no meaning.
@@ -29,6 +29,8 @@ TEXT_LAYOUTS: dict[str, dict[str, str]] = {
     "carriers": dict(_QUOTED),
     "airports": dict(_QUOTED),
     "country_codes": dict(_QUOTED),
+    "legs": dict(_QUOTED),
+    "leg_messages": dict(_QUOTED),
 }
 
 # Unquoted text layouts: (separator, has header line, null token or None).  An empty field

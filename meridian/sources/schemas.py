@@ -83,6 +83,18 @@ PLAYERS = struct(
     "game2 int, game3 int, game4 int, amount double, paid_customer string"
 )
 
+# Flight legs with an id, and the departure and arrival messages received for them.
+LEGS = struct(
+    "leg_id bigint, flight_date date, carrier string, flight_num int, tail string, "
+    "origin string, dest string, sched_dep_ms bigint, sched_arr_ms bigint, dep_delay int, "
+    "arr_delay int, late_aircraft_delay int, cancelled int"
+)
+
+LEG_MESSAGES = struct(
+    "message_id bigint, file_no int, leg_id bigint, kind string, airport string, "
+    "sched_ms bigint, actual_ms bigint"
+)
+
 TABLES: dict[str, StructType] = {
     "flights": FLIGHTS,
     "carriers": CARRIERS,
@@ -92,4 +104,6 @@ TABLES: dict[str, StructType] = {
     "place_updates": PLACE_UPDATES,
     "social_dump": SOCIAL_DUMP,
     "players": PLAYERS,
+    "legs": LEGS,
+    "leg_messages": LEG_MESSAGES,
 }

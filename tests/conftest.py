@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLE_NAMES = ["flights", "carriers", "airports", "country_codes", "places",
-               "place_updates", "social_dump", "players"]
+               "place_updates", "social_dump", "players", "legs", "leg_messages"]
 
 
 def data_root() -> str:

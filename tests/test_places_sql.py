@@ -20,6 +20,9 @@ CASES = [
     (plans.hotels_in_area, plans.HOTELS_IN_AREA_SQL),
     (plans.hotels_near_airports, plans.HOTELS_NEAR_AIRPORTS_SQL),
     (plans.airport_catchments, plans.AIRPORT_CATCHMENTS_SQL),
+    (plans.place_history, plans.PLACE_HISTORY_SQL),
+    (plans.place_insert_matches, plans.INSERT_MATCHES_SQL),
+    (plans.airport_city_places, plans.AIRPORT_CITIES_SQL),
 ]
 
 
