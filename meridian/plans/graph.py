@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import communities
+from ..operators import communities, mutual_reach
 from ..operators import graph as ops
 from ..sources.readers import load
 
@@ -144,3 +144,13 @@ FROM t LEFT JOIN q ON q.t = t.id GROUP BY t.id
 def follow_communities(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of users that are linked more to each other than to the rest."""
     return communities.follow_communities(_edges(spark, tables))
+
+
+def strongly_connected_groups(spark: SparkSession, tables: str) -> DataFrame:
+    return mutual_reach.strongly_connected_groups(_edges(spark, tables))
+
+
+STRONG_GROUPS_SQL = GRAPH_CTE.replace("WITH p", "WITH RECURSIVE p") + """
+, r AS (SELECT id, id AS other FROM v UNION SELECT r.id, e.dst FROM r JOIN e ON e.src = r.other)
+SELECT a.id, min(a.other) AS group_id FROM r a JOIN r b ON b.id = a.other AND b.other = a.id GROUP BY a.id
+"""
