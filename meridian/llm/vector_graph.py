@@ -5,9 +5,9 @@ that cells overlap.  In every cell each vector gets a short list of neighbours:
 first, skipping those that an earlier neighbour already leads to (robust pruning).  The lists
 a vector has from different cells are united.  A search then walks greedily from the cell's
 medoid to the vector's surroundings and from there spreads over every neighbour in range.
-Cells too crowded for one task are compared
-exactly instead, in pairs of blocks.  All reported links are verified in double precision.  An audit compares a sample with exact
-search and repeats the work with more overlap while recall is too low.
+Cells too crowded for one task are compared exactly instead, in pairs of blocks.  All reported links
+are verified in double precision.  An audit compares a sample with exact search and repeats the work
+with more overlap while recall is too low.
 """
 
 from __future__ import annotations
@@ -237,15 +237,18 @@ def audit(reps: DataFrame, links: DataFrame, least: float) -> float:
         for r in sizes
     ]
     sample = reps.join(F.broadcast(reduce(DataFrame.union, drawn)), "vec_id").toPandas()
-    points, labels, ids = unit(sample["embedding"]), sample["label"].to_numpy(), sample["vec_id"].to_numpy()
+    ids = sample["vec_id"].to_numpy()
+    asked = {label: (at, unit(sample["embedding"].iloc[at])) for label, at in sample.groupby("label").indices.items()}
 
     def count(batches):
         total = np.zeros(len(ids), np.int64)
         for batch in batches:
             for start in range(0, len(batch), 2000):
                 part = batch.slice(start, 2000).to_pandas()
-                same = part["label"].to_numpy()[None, :] == labels[:, None]
-                total += ((points @ unit(part["embedding"]).T >= least) & same).sum(axis=1)
+                for label, own in part.groupby("label").indices.items():
+                    if label in asked:
+                        at, points = asked[label]
+                        total[at] += (points @ unit(part["embedding"].iloc[own]).T >= least).sum(axis=1)
         yield pa.record_batch([pa.array(ids), pa.array(total)], ["vec_id", "n"])
 
     exact = reps.select("label", "embedding").mapInArrow(count, "vec_id bigint, n bigint").groupBy("vec_id").agg(F.sum("n").alias("n"))
@@ -264,9 +267,10 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 3) -> D
     ``vectors`` needs vec_id, embedding and label.  Two vectors link when their labels are
     equal and their cosine is ``least`` or more.  Null labels and vectors that are null, empty,
     zero or hold a null or non-finite component link with nothing and are kept.  Equal vectors
-    are searched once and counted each.  Vectors of one label must have one length.
+    are searched once and counted each.  Vectors of different lengths never link.
     """
     checkpoint_root(vectors.sparkSession)
+    vectors = vectors.withColumn("label", F.concat(F.col("label").cast("string"), F.lit(":"), F.size("embedding")))
     usable = vectors.filter(F.col("label").isNotNull() & finite("embedding") & F.exists("embedding", lambda x: x != 0))
     reps = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")).checkpoint()
     centroids = place_centroids(reps)

@@ -34,6 +34,16 @@ def test_links_match_exact_search(spark):
     assert vector_graph.link_vectors(vectors.limit(0)).count() == 0
 
 
+def test_vectors_of_different_lengths(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for i in range(0, 120, 2):  # pairs of near copies; label 2 holds both lengths
+        point = rng.normal(size=8 if i % 4 else 16)
+        rows += [(i + j, [float(x) for x in point * (j + 1) + 0.001 * j], [i % 4, 2][i % 3 == 0], "") for j in (0, 1)]
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_graph.link_vectors(spark.createDataFrame(rows, VECTORS)).collect()}
+    assert got == {i: (1, i // 2 * 2) for i in range(120)}
+
+
 def test_crowded_cells_are_compared_in_blocks(spark, monkeypatch):
     def fail(_):
         raise AssertionError("a crowded cell reached one task")
