@@ -9,10 +9,15 @@ at most one round of recomputation.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root, remove_own_folder, work_dir
+from ..session import checkpoint_root, remove_own_folder, work_dir, written
 
 # A follow line: digits, optional spaces or tabs, a pipe, optional spaces or tabs, digits,
 # with any surrounding white space.
@@ -131,8 +136,12 @@ def _persist_round(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-#: Edges of one source, and two-step paths through one account, that a task should get.
-EDGES_PER_BLOCK, PATHS_PER_BLOCK = 1_000_000, 1_000_000
+#: Edges of one source that a task should get.
+EDGES_PER_BLOCK = 1_000_000
+#: Two-step paths that a task should count, and follows that it should know for that.
+PATHS_PER_BLOCK, FOLLOWS_PER_PART = 150_000_000, 2_000_000
+#: Paths and users that a task looks at together.
+PATHS_AT_ONCE, USERS_AT_ONCE = 1 << 18, 1 << 16
 
 
 def pagerank(
@@ -204,17 +213,17 @@ def pagerank(
         if spent is not None:
             remove_own_folder(spark, spent)
         spent = path
-        written = spark.read.parquet(path)
+        ranked = spark.read.parquet(path)
         first = next(
             (i for i in range(1, per_job + 1)
              if metrics[f"m{i}"] is None or metrics[f"m{i}"] <= tol),
             None,
         )
         if first is not None:
-            ranks = written.select("id", F.col(cols[first]).alias("rank"))
+            ranks = ranked.select("id", F.col(cols[first]).alias("rank"))
             break
         done += per_job
-        state = written.select("id", "blocks", F.col(cols[-1]).alias("r0"))
+        state = ranked.select("id", "blocks", F.col(cols[-1]).alias("r0"))
     total = ranks.agg(F.sum("rank").alias("t"), F.count(F.lit(1)).alias("n")).first()
     if not total["n"]:
         return ranks
@@ -332,42 +341,106 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 def follow_suggestions(edges: DataFrame, k: int = 5) -> DataFrame:
     """Up to ``k`` accounts per user, ranked by how many of the user's follows follow them.
 
-    Two-step paths ``u -> w -> v`` come from one equi-join on ``w`` and a block: the
-    followers of an account with very many paths are split into blocks of about
-    ``PATHS_PER_BLOCK`` paths, and its follows are sent to each block.  Pairs the user
-    already follows, and paths through or back to the user, are removed before counting.
-    Each (u, v) count is the number of distinct middle accounts because edges are
-    distinct.  The ``rank <= k`` filter lets Spark trim candidates per partition before
-    the window's shuffle.
+    Two-step paths ``u -> w -> v`` are far more than follows, so they are never rows of a table.
+    Users ``u`` are dealt to blocks and accounts ``v`` to parts.  For a block and a part, one task
+    gets the follows of the block's users and, for every account that they follow, the list of
+    those it follows in the part.  It counts the paths of some users at a time and returns the
+    best ``k`` candidates of each.  So what is moved grows with the follows and the number of
+    blocks, and no task holds much more than ``FOLLOWS_PER_PART`` list entries.
     """
-    links = edges.select("src", "dst").distinct()
-    others = links.filter(F.col("src") != F.col("dst"))
-    ends = others.select(F.inline(F.array(
+    follows = edges.select("src", "dst").distinct().filter(F.col("src") != F.col("dst"))
+    links = written(follows, "follows")
+    ends = links.select(F.inline(F.array(
         F.struct(F.col("dst").alias("w"), F.lit(1).alias("into"), F.lit(0).alias("out")),
         F.struct(F.col("src").alias("w"), F.lit(0).alias("into"), F.lit(1).alias("out")),
     )))
-    middles = ends.groupBy("w").agg((F.sum("into") * F.sum("out")).alias("_paths")).filter("_paths > 0").select(
-        "w", F.ceil(F.col("_paths") / PATHS_PER_BLOCK).alias("_blocks")
-    )
-    first = others.select(F.col("src").alias("u"), F.col("dst").alias("w")).join(middles, "w").select(
-        "u", "w", F.pmod(F.xxhash64("u"), "_blocks").alias("_block")
+    degrees = ends.groupBy("w").agg(F.sum("into").alias("into"), F.sum("out").alias("out"))
+    n_links, n_paths = degrees.agg(F.sum("out"), F.sum(F.col("into").cast("double") * F.col("out"))).first()
+    parts = math.ceil((n_links or 1) / FOLLOWS_PER_PART)
+    blocks = max(parts, math.ceil((n_paths or 1) / parts / PATHS_PER_BLOCK))
+
+    block = F.pmod(F.xxhash64("src"), F.lit(blocks)).alias("block")
+    first = links.select(
+        block, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))).alias("part"),
+        F.col("src").alias("u"), F.col("dst").alias("w"),
     )
-    second = others.select(F.col("src").alias("w"), F.col("dst").alias("v")).join(middles, "w").select(
-        "w", "v", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)).alias("_block")
+    lists = links.groupBy(F.col("src").alias("w"), F.pmod(F.xxhash64("dst"), F.lit(parts)).alias("part")).agg(
+        F.sort_array(F.collect_list("dst")).alias("vs")
     )
-    paths = first.join(second, ["w", "_block"]).filter(F.col("u") != F.col("v"))
-    follows = links.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    counts = (
-        paths.groupBy("u", "v")
-        .agg(F.count(F.lit(1)).alias("via"))
-        .join(follows, ["u", "v"], "left_anti")
-    )
-    w = Window.partitionBy("u").orderBy(F.col("via").desc(), F.col("v").asc())
-    return (
-        counts.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= k)
-        .select(F.col("u").alias("user_id"), F.col("v").alias("suggested_id"), "via", "rank")
+    second = links.select(block, F.col("dst").alias("w")).distinct().join(lists, "w").select("block", "part", "w", "vs")
+    best = first.groupBy("block", "part").cogroup(second.groupBy("block", "part")).applyInArrow(
+        lambda follows, lists: _best_candidates(follows, lists, k), "user_id bigint, suggested_id bigint, via bigint"
     )
+    w = Window.partitionBy("user_id").orderBy(F.col("via").desc(), F.col("suggested_id").asc())
+    return best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+
+
+def _best_candidates(follows: pa.Table, lists: pa.Table, k: int) -> pa.Table:
+    """For each user ``u`` of ``follows(u, w)``, the ``k`` accounts that most lists of its ``w`` hold.
+
+    ``lists(w, vs)`` has a row per account.  The user and what it follows are no candidates.
+    """
+    u, w = follows["u"].to_numpy(), follows["w"].to_numpy()
+    order = np.argsort(u)
+    users, user = np.unique(u[order], return_inverse=True)
+    w = w[order]
+    ids, codes = np.unique(pc.list_flatten(lists["vs"]).to_numpy(), return_inverse=True)
+    size = max(1, len(ids))
+
+    def find(among: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.searchsorted(among, wanted)
+        return at, np.append(among, 0)[at] == np.where(at < len(among), wanted, 1)
+
+    by_id = np.argsort(lists["w"].to_numpy())
+    lengths = pc.list_value_length(lists["vs"]).to_numpy().astype(np.int64)
+    begins = (np.cumsum(lengths) - lengths)[by_id]
+    at, there = find(lists["w"].to_numpy()[by_id], w)
+    steps = np.where(there, np.append(lengths[by_id], 0)[at], 0)
+    begins = np.append(begins, 0)[at]
+    # What is no candidate, numbered like the paths below.
+    barred = []
+    for owner, account in ((user, w), (np.arange(len(users)), users)):
+        code, known = find(ids, account)
+        barred.append(owner[known] * size + code[known])
+    barred = np.sort(np.concatenate(barred))
+
+    found = []
+    first = np.append(np.searchsorted(user, np.arange(len(users))), len(user))
+    so_far = np.append(0, np.cumsum(steps))[first]
+    low = 0
+    while low < len(users):
+        high = int(np.searchsorted(so_far, so_far[low] + PATHS_AT_ONCE, "right")) - 1
+        high = min(max(high, low + 1), low + USERS_AT_ONCE, len(users))
+        own = slice(first[low], first[high])
+        n = steps[own]
+        place = np.arange(n.sum()) + np.repeat(begins[own] - (np.cumsum(n) - n), n)
+        number = np.int32 if (high - low) * size < 2**31 else np.int64
+        pairs = np.sort(np.repeat(((user[own] - low) * size).astype(number), n) + codes[place].astype(number))
+        new = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
+        via, pairs = np.diff(np.append(new, len(pairs))), pairs[new]
+        no = barred[slice(*np.searchsorted(barred, [low * size, high * size]))] - low * size
+        at, there = find(pairs, no)
+        stay = np.ones(len(pairs), bool)
+        stay[at[there]] = False
+        via, pairs = via[stay], pairs[stay].astype(np.int64)
+        # Candidates with one path are out where k others have more.
+        start = np.searchsorted(pairs, np.arange(high - low + 1) * size)
+        more = via > 1
+        few = np.diff(np.append(0, np.cumsum(more))[start]) < k
+        stay = more | np.repeat(few, np.diff(start))
+        via, pairs = via[stay], pairs[stay]
+        if len(pairs):
+            # By user, most paths first, then by account, all in one number.
+            most = int(via.max()) + 1
+            ranked = np.sort((pairs // size * most + (most - 1 - via)) * size + pairs % size)
+            owner = ranked // size // most
+            start = np.searchsorted(owner, np.arange(high - low))
+            ranked = ranked[np.arange(len(ranked)) - start[owner] < k]
+            owner, fewer = np.divmod(ranked // size, most)
+            found.append((users[low + owner], ids[ranked % size], most - 1 - fewer))
+        low = high
+    columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3
+    return pa.table(dict(zip(("user_id", "suggested_id", "via"), columns, strict=True)))
 
 
 def follower_reach_two_hops(edges: DataFrame, top: int = 100) -> DataFrame:

@@ -134,6 +134,20 @@ def test_suggestions_exclude_followed_and_self(spark):
     assert not any(u == 1 and v in (2, 3, 5) for u, v, _, _ in got)
 
 
+def test_suggestions_move_follows_and_not_paths(spark, monkeypatch):
+    # 300 users follow account 0, which follows 300 others: 90,000 paths, which no task may pass on.
+    pairs = [(i, 0) for i in range(1, 301)] + [(0, i) for i in range(301, 601)] + [(1, 301), (1, 302), (301, 303), (302, 304), (301, 304)]
+    monkeypatch.setattr(ops, "PATHS_PER_BLOCK", 10_000)
+    monkeypatch.setattr(ops, "FOLLOWS_PER_PART", 200)
+    monkeypatch.setattr(ops, "PATHS_AT_ONCE", 1000)
+    found = ops.follow_suggestions(_edges(spark, pairs))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    got = {tuple(r) for r in found.collect()}
+    want = {(u, v, 1, v - 300) for u in range(2, 301) for v in range(301, 306)}
+    assert got == want | {(1, 304, 3, 1), (1, 303, 2, 2), *((1, v, 1, v - 302) for v in (305, 306, 307))}
+    assert "FlatMapCoGroupsInArrow" in plan
+
+
 @pytest.mark.parametrize("order", ["ascending", "descending", "shuffled"])
 def test_connected_groups_long_chain_settles_in_few_rounds(spark, order, monkeypatch):
     ids = list(range(1, 601))
@@ -161,6 +175,7 @@ def test_blocks_of_a_dominant_account_change_nothing(spark, monkeypatch):
     whole = results()
     monkeypatch.setattr(ops, "EDGES_PER_BLOCK", 7)
     monkeypatch.setattr(ops, "PATHS_PER_BLOCK", 100)
+    monkeypatch.setattr(ops, "FOLLOWS_PER_PART", 50)
     assert results() == whole
     want = _numpy_pagerank(pairs)
     assert max(abs(whole[0][k] - want[k]) for k in want) < 1e-8
