@@ -23,6 +23,14 @@ def write_epoch(batch: DataFrame, table: str, epoch_id: int) -> None:
     batch.write.parquet(f"{table}/epoch={int(epoch_id)}/attempt={uuid.uuid4().hex}")
 
 
+def read_epoch(spark: SparkSession, table: str, schema: StructType, epoch_id: int) -> DataFrame:
+    """The rows that one batch wrote; none if there was no such batch."""
+    path = f"{table}/epoch={int(epoch_id)}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).distinct()  # attempts wrote the same rows
+
+
 def latest_per_key(spark: SparkSession, table: str, schema: StructType, keys: list[str]) -> DataFrame:
     """Current value of every key: its row from the highest epoch that emitted it."""
     if not path_exists(spark, table):

@@ -5,70 +5,85 @@ Messages come in files.  After each file the clock is the latest ``actual_ms`` s
 So 48 hours after a leg's message nothing more can come: an unmatched one is then reported alone,
 and the leg is forgotten.
 
-The clock is the stream's watermark plus 24 hours, the waiting legs are the state of a
-``applyInPandasWithState`` operator, and both live in the checkpoint.
+A batch takes all files that have arrived and gives every message the clock of the files before its
+own, so the result doesn't depend on which files share a batch.  The clock and the legs that can
+still get a message are kept in the checkpoint, a table per batch: a batch that is run again after
+a failure starts from the same legs and reports the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..sources.schemas import struct
+from . import epochs
 from .jobs import _run, read_stream
 
 LEG_TIMES = "leg_id bigint, departed_ms bigint, arrived_ms bigint"
-#: Hours behind the clock from which a message is ignored.
-LATE_HOURS = 24
-
-
-def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Report a leg once both messages are there, or once its other message can't come any more."""
-    departed, arrived = state.get if state.exists else (None, None)
-    waiting = departed is None or arrived is None
-    if state.hasTimedOut:
-        state.remove()
-        if waiting:
-            yield pd.DataFrame({"leg_id": [key[0]], "departed_ms": [departed], "arrived_ms": [arrived]}).astype("Int64")
-        return
-    if not waiting:
-        return  # repeats of a leg that was reported
-    first: dict[str, tuple[int, int]] = {}
-    for batch in batches:
-        for kind, file_no, actual in zip(batch["kind"], batch["file_no"], batch["actual_ms"], strict=True):
-            # Spark itself drops late rows by the watermark of the batch before the last.
-            if actual > state.getCurrentWatermarkMs():
-                first[kind] = min(first.get(kind, (file_no, actual)), (file_no, actual))
-    if not first:
-        return
-    departed = int(first["D"][1]) if departed is None and "D" in first else departed
-    arrived = int(first["A"][1]) if arrived is None and "A" in first else arrived
-    state.update((departed, arrived))
-    # A leg times out when the watermark has passed this time; the clock is then 48 hours past the message.
-    earliest = min(t for t in (departed, arrived) if t is not None)
-    state.setTimeoutTimestamp(max(earliest + LATE_HOURS * 3_600_000 - 1, state.getCurrentWatermarkMs() + 1))
-    if departed is not None and arrived is not None:
-        yield pd.DataFrame({"leg_id": [key[0]], "departed_ms": [departed], "arrived_ms": [arrived]})
-
-
-def track_legs(spark: SparkSession, source: str, target: str, checkpoint: str, fmt: str = "parquet") -> StreamingQuery:
-    """Append a row per leg (leg_id, departed_ms, arrived_ms) to ``target`` as its messages come in.
-
-    Files under ``source`` are taken one at a time, oldest first, because the clock moves with each.
-    Of repeated messages the first counts.
-    """
-    messages = read_stream(spark, source, "leg_messages", fmt, files_per_batch=1).filter("kind IN ('D', 'A')")
-    timed = messages.withColumn("at", F.timestamp_millis("actual_ms")).withWatermark("at", f"{LATE_HOURS} hours")
-    legs = timed.select("leg_id", "kind", "file_no", "actual_ms", "at").groupBy("leg_id").applyInPandasWithState(
-        _track, LEG_TIMES, "departed_ms bigint, arrived_ms bigint", "append", GroupStateTimeout.EventTimeTimeout
+#: Legs that can still get a message; a row without a leg keeps the clock.
+OPEN_LEGS = f"{LEG_TIMES}, clock bigint"
+HOUR_MS = 3_600_000
+#: How far behind the clock a message is ignored, and a leg's message is its last.
+LATE_MS, WAIT_MS = 24 * HOUR_MS, 48 * HOUR_MS
+
+
+def _with_clock(messages: DataFrame, clock: int | None) -> DataFrame:
+    """Each message with the clock of the files before its own, without those that are late by it."""
+    files = messages.groupBy("file_no").agg(F.max("actual_ms").alias("_latest"))
+    before = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
+    clocks = files.select("file_no", F.greatest(F.lit(clock).cast("bigint"), F.max("_latest").over(before)).alias("clock"))
+    timed = messages.join(F.broadcast(clocks), "file_no")
+    return timed.filter(F.col("clock").isNull() | (F.col("actual_ms") > F.col("clock") - LATE_MS))
+
+
+def _matched(messages: DataFrame, waiting: DataFrame) -> DataFrame:
+    """``waiting`` legs and those of ``messages``: the first time of each kind, and whether both were known."""
+    kinds = F.array(F.struct(F.lit("D").alias("kind"), F.col("departed_ms").alias("actual_ms")),
+                    F.struct(F.lit("A").alias("kind"), F.col("arrived_ms").alias("actual_ms")))
+    # Known times have no file, which sorts before all files.
+    known = waiting.select("leg_id", F.inline(kinds)).filter("actual_ms IS NOT NULL").select(
+        "leg_id", "kind", F.lit(None).cast("bigint").alias("file_no"), "actual_ms", F.lit(None).cast("bigint").alias("clock"), F.lit(1).alias("known")
     )
-    return _run(legs.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append"), target)
+    new = messages.select("leg_id", "kind", F.col("file_no").cast("bigint").alias("file_no"), "actual_ms", "clock", F.lit(0).alias("known"))
+    first = F.struct("file_no", "actual_ms", "clock")
+    legs = known.unionByName(new).groupBy("leg_id").agg(
+        F.min(F.when(F.col("kind") == "D", first)).alias("d"), F.min(F.when(F.col("kind") == "A", first)).alias("a"),
+        (F.sum("known") == 2).alias("reported"),
+    )
+
+    def time(own: str, other: str):
+        # A message doesn't count if its leg was due to be reported alone before its file came.
+        return F.when(F.col(f"{own}.clock") >= F.col(f"{other}.actual_ms") + WAIT_MS, None).otherwise(F.col(f"{own}.actual_ms"))
+
+    return legs.select("leg_id", time("d", "a").alias("departed_ms"), time("a", "d").alias("arrived_ms"), "reported")
+
+
+def track_legs(spark: SparkSession, source: str, target: str, checkpoint: str, fmt: str = "parquet",
+               files_per_batch: int | None = None) -> StreamingQuery:
+    """Add a row per leg (leg_id, departed_ms, arrived_ms) to ``target`` as its messages come in.
+
+    Files under ``source`` arrive in the order of ``file_no``.  Of repeated messages the first counts.
+    """
+    kept = f"{checkpoint}/open-legs"
+
+    def track(batch: DataFrame, epoch: int) -> None:
+        before = epochs.read_epoch(spark, kept, struct(OPEN_LEGS), epoch - 1)
+        clock = before.agg(F.max("clock")).first()[0]
+        latest = batch.agg(F.max("actual_ms")).first()[0]
+        now = max((t for t in (clock, latest) if t is not None), default=None)
+        legs = _matched(_with_clock(batch, clock), before.filter("leg_id IS NOT NULL")).persist()
+        over = F.least("departed_ms", "arrived_ms") + WAIT_MS <= F.lit(now)
+        both = F.col("departed_ms").isNotNull() & F.col("arrived_ms").isNotNull()
+        times = legs.select("leg_id", "departed_ms", "arrived_ms", F.lit(now).cast("bigint").alias("clock"))
+        epochs.write_epoch(legs.filter(~F.col("reported") & (both | over)).drop("reported"), target, epoch)
+        epochs.write_epoch(times.filter(~over).union(spark.createDataFrame([(None, None, None, now)], OPEN_LEGS)), kept, epoch)
+        legs.unpersist()
+
+    messages = read_stream(spark, source, "leg_messages", fmt, files_per_batch).filter("kind IN ('D', 'A')")
+    return _run(messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(track))
 
 
 def read_tracked_legs(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(struct(LEG_TIMES)).parquet(target)
+    return epochs.latest_per_key(spark, target, struct(LEG_TIMES), ["leg_id"])

@@ -57,3 +57,17 @@ def test_equals_a_plain_replay(spark):
                 files[min(7, time // (24 * HOUR) + late)].append((leg, kind, 10**12 + time))
     got = _run(spark, files, [2, 7])
     assert len(got) == len({r[0] for r in got}) and set(got) == _replay(files)
+
+
+def test_files_share_a_batch_and_change_nothing(spark):
+    # Leg 1's arrival comes when the leg was due to be reported alone; leg 3's is late by a file of the same batch.
+    hours = [[(1, "D", 1), (2, "D", 2)], [(2, "A", 9), (3, "D", 9)], [(4, "D", 50)], [(1, "A", 51), (3, "A", 12)], [(5, "D", 60), (4, "A", 55)]]
+    rows = [(100 * n + i, n, leg, kind, "AAA", h * HOUR, h * HOUR) for n, f in enumerate(hours) for i, (leg, kind, h) in enumerate(f)]
+    folder = tempfile.mkdtemp(prefix="meridian-legs-")
+    for n in range(len(hours)):
+        spark.createDataFrame([r for r in rows if r[1] == n], schemas.LEG_MESSAGES).coalesce(1).write.parquet(f"{folder}/in/f{n}")
+    for name, most in (("all", None), ("two", 2)):
+        query = track_legs(spark, f"{folder}/in/*/*.parquet", f"{folder}/{name}", f"{folder}/{name}-cp", files_per_batch=most)
+        got = {tuple(None if t is None else t // (HOUR if i else 1) for i, t in enumerate(r)) for r in read_tracked_legs(spark, f"{folder}/{name}").collect()}
+        assert got == {(1, 1, None), (2, 2, 9), (3, 9, None), (4, 50, 55)}
+        assert query.lastProgress["batchId"] == (0 if most is None else 2)
