@@ -32,7 +32,9 @@ HOT = 1 / 10_000
 PIECE = 1 << 22
 #: Stripes travel in this many bundles a language, not one by one.
 BUNDLES = 4096
-STRIPES = "lang string, bundle bigint, stripes map<string,map<string,int>>"
+#: A bundle is text, which takes far less room than maps do: a stripe a line, of the phrase and the words
+#: that follow, with tabs between.  A word's count comes after a space and is left out if it is 1.
+STRIPES = "lang string, bundle bigint, stripes string"
 BREAK = np.zeros(256, bool)
 BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -130,17 +132,28 @@ def _counted(text: Text, langs: pa.Array, length: int, frequent: Frequent | None
     apart = np.append(True, (np.diff(lang) != 0) | (np.diff(bundle) != 0))[: len(prefix)]
     new = np.flatnonzero(apart | np.append(True, np.diff(prefix) != 0)[: len(prefix)])
     first = [text.names.take(pa.array(text.ids[place[new] + i])) for i in range(length - 1)]
-    stripes = pa.MapArray.from_arrays(
-        pa.array(np.append(new, len(prefix)), pa.int32()), text.names.take(pa.array(text.ids[place + length - 1])), pa.array(counts, pa.int32())
-    )
+    following = text.names.take(pa.array(text.ids[place + length - 1]))
+    counted = pc.binary_join_element_wise(following, pc.cast(pa.array(counts), pa.string()), " ")
+    following = pc.if_else(pa.array(counts == 1), following, counted)
+    stripes = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(new, len(prefix)), pa.int32()), following), "\t")
     prefixes = pc.binary_join_element_wise(*first, " ") if first else pa.array([""] * len(new), pa.string())
+    lines = pc.binary_join_element_wise(prefixes, stripes, "\t")
     rows = np.flatnonzero(apart[new])
     return pa.RecordBatch.from_arrays([
         langs.take(pa.array(lang[new[rows]])), pa.array(bundle[new[rows]]),
-        pa.MapArray.from_arrays(pa.array(np.append(rows, len(new)), pa.int32()), prefixes, stripes),
+        pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(rows, len(new)), pa.int32()), lines), "\n"),
     ], names=["lang", "bundle", "stripes"])
 
 
+def _entries(bundles: DataFrame) -> DataFrame:
+    """The entries of ``STRIPES`` rows: lang, bundle, prefix, next and n."""
+    lines = bundles.select("lang", "bundle", F.explode(F.split("stripes", "\n")).alias("line"))
+    stripes = lines.select("lang", "bundle", F.split("line", "\t").alias("_s"))
+    entries = stripes.select("lang", "bundle", F.col("_s")[0].alias("prefix"), F.explode(F.expr("slice(_s, 2, size(_s) - 1)")).alias("_e"))
+    count = F.when(F.instr("_e", " ") > 0, F.substring_index("_e", " ", -1).cast("int")).otherwise(1)
+    return entries.select("lang", "bundle", "prefix", F.substring_index("_e", " ", 1).alias("next"), count.alias("n"))
+
+
 def _lang_hashes(langs: pa.Array) -> np.ndarray:
     data, offsets = utf8(langs)
     return mix(Rolling(data).spans(offsets[:-1], offsets[1:]))
@@ -194,8 +207,7 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
     ones included.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    single = texts.mapInArrow(_stripes(1), STRIPES).select("lang", F.explode("stripes").alias("prefix", "stripe"))
-    single = single.select("lang", "prefix", F.explode("stripe").alias("phrase", "n"))
+    single = _entries(texts.mapInArrow(_stripes(1), STRIPES)).withColumnRenamed("next", "phrase")
     single = stored(single.groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n")), "phrases-1")
     totals = single.groupBy("lang").agg(F.sum("n").alias("words"))
     hot = (single.agg(F.sum("n")).first()[0] or 0) * HOT
@@ -209,9 +221,7 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -
 
         bundles = texts.mapInArrow(count, STRIPES).repartition("lang", "bundle")
         # Equal entries of stripes are in one place already, so adding them up shuffles nothing.
-        stripes = bundles.select("lang", "bundle", F.explode("stripes").alias("prefix", "stripe"))
-        entries = stripes.select("lang", "bundle", "prefix", F.explode("stripe").alias("next", "n"))
-        merged = entries.groupBy("lang", "bundle", "prefix", "next").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+        merged = _entries(bundles).groupBy("lang", "bundle", "prefix", "next").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
         phrase = F.concat_ws(" ", "prefix", "next").alias("phrase")
         last = stored(merged.select("lang", "prefix", phrase, "n", F.lit(length).alias("length")), f"phrases-{length}")
         found = found.unionByName(last)
